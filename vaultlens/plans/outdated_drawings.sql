@@ -1,0 +1,62 @@
+-- Outdated drawings at 2026-10-01 09:00:00, matching drawings with a LIKE join per pattern.
+WITH designer_attr AS (
+    SELECT variable_id FROM v_variables WHERE lower(rtrim(name)) = lower('п_Разраб')
+),
+anchor AS (
+    SELECT folder_id FROM v_folders WHERE deleted = 0 AND lower(name) = lower('Проекты')
+),
+project_level AS (
+    SELECT max(level) + 1 AS level FROM v_folder_tree WHERE folder_id = (SELECT folder_id FROM anchor)
+),
+designer AS (
+    SELECT document_id, value AS designer
+    FROM (
+        SELECT document_id, value,
+               row_number() OVER (PARTITION BY document_id ORDER BY rev_nr DESC, value DESC) AS rn
+        FROM v_variable_values
+        WHERE variable_id = (SELECT variable_id FROM designer_attr) AND value <> ''
+    ) ranked
+    WHERE rn = 1
+),
+revised AS (
+    SELECT document_id, max(ts) AS last_ts FROM v_user_revs GROUP BY document_id
+),
+staged AS (
+    SELECT DISTINCT d.document_id, dip.folder_id, d.filename, p.name AS project_name,
+           r.last_ts AS document_ts, ds.designer,
+           substr(d.filename, 1, 21) || 'СБ%.slddrw' AS drawing_pattern
+    FROM v_documents d
+    LEFT JOIN revised r ON r.document_id = d.document_id
+    JOIN v_doc_folders dip ON dip.document_id = d.document_id
+    JOIN v_folder_tree ptr ON ptr.folder_id = dip.folder_id
+    JOIN v_folders p ON p.folder_id = ptr.ancestor_id
+    LEFT JOIN designer ds ON ds.document_id = d.document_id
+    WHERE d.deleted = 0
+      AND d.filename NOT LIKE '%^%'
+      AND regexp_full_match(d.filename, '(?is)ИГТ\.[0-9]{6}\.[0-9]{3}\.[0-9]{2}\.[0-9]{3}И1.*\.docx')
+      AND ptr.level = (SELECT level FROM project_level)
+      AND EXISTS (SELECT 1 FROM v_revisions rv JOIN v_users u ON u.user_id = rv.user_id
+                  WHERE rv.document_id = d.document_id AND rv.rev_nr = 1)
+),
+patterns AS (
+    SELECT DISTINCT drawing_pattern FROM staged
+),
+drawing_dates AS (
+    SELECT pt.drawing_pattern, max(r.last_ts) AS drawing_ts
+    FROM patterns pt
+    JOIN v_documents dr ON dr.deleted = 0 AND lower(dr.filename) LIKE lower(pt.drawing_pattern)
+    LEFT JOIN revised r ON r.document_id = dr.document_id
+    GROUP BY pt.drawing_pattern
+)
+SELECT s.document_id AS DocumentID,
+       s.folder_id AS ProjectID,
+       s.filename AS Filename,
+       s.project_name AS ProjName,
+       s.designer AS Designer,
+       CAST(date_diff('day', CAST(dd.drawing_ts AS DATE), DATE '2026-10-01') AS INTEGER) AS Delay
+FROM staged s
+JOIN drawing_dates dd ON dd.drawing_pattern = s.drawing_pattern
+WHERE dd.drawing_ts IS NOT NULL
+  AND (s.document_ts IS NULL
+       OR date_diff('day', CAST(dd.drawing_ts AS DATE), CAST(s.document_ts AS DATE)) > 0)
+ORDER BY Delay, DocumentID, ProjectID

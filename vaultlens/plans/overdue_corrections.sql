@@ -1,0 +1,49 @@
+-- Overdue corrections at 2026-10-01 09:00:00 with a grace period of 1 day.
+WITH designer_attr AS (
+    SELECT variable_id FROM v_variables WHERE lower(rtrim(name)) = lower('п_Разраб')
+),
+anchor AS (
+    SELECT folder_id FROM v_folders WHERE deleted = 0 AND lower(name) = lower('Проекты')
+),
+project_level AS (
+    SELECT max(level) + 1 AS level FROM v_folder_tree WHERE folder_id = (SELECT folder_id FROM anchor)
+),
+designer AS (
+    SELECT document_id, value AS designer
+    FROM (
+        SELECT document_id, value,
+               row_number() OVER (PARTITION BY document_id ORDER BY rev_nr DESC, value DESC) AS rn
+        FROM v_variable_values
+        WHERE variable_id = (SELECT variable_id FROM designer_attr) AND value <> ''
+    ) ranked
+    WHERE rn = 1
+)
+SELECT DISTINCT
+    d.filename AS FileName,
+    strftime(h.ts, '%d.%m.%Y') || '  ' AS Date,
+    CAST(CASE WHEN date_diff('day', CAST(h.ts AS DATE), DATE '2026-10-01') - 1 IN (0, -1) THEN 1
+              ELSE date_diff('day', CAST(h.ts AS DATE), DATE '2026-10-01') END AS INTEGER) AS Delay,
+    d.document_id AS DocID,
+    ds.designer AS Designer,
+    dip.folder_id AS FolderID,
+    ptr.ancestor_id AS ProjID,
+    p.name AS ProjName
+FROM v_documents d
+JOIN v_transitions h ON h.document_id = d.document_id
+JOIN v_doc_folders dip ON dip.document_id = d.document_id
+JOIN v_folder_tree ptr ON ptr.folder_id = dip.folder_id
+JOIN v_folders p ON p.folder_id = ptr.ancestor_id
+LEFT JOIN designer ds ON ds.document_id = d.document_id
+WHERE d.status_id IN (SELECT status_id FROM v_statuses
+                      WHERE lower(name) LIKE '%корректировка%' AND enabled = 1)
+  AND h.transition_nr IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM v_transitions h2
+                  WHERE h2.document_id = h.document_id AND h2.transition_nr > h.transition_nr)
+  AND lower(d.filename) NOT LIKE '%^игт.%'
+  AND lower(d.filename) NOT LIKE 'элемент%'
+  AND lower(d.filename) NOT LIKE 'sheet%'
+  AND lower(d.filename) NOT LIKE '%^копия%'
+  AND date_diff('day', CAST(h.ts AS DATE), DATE '2026-10-01') > 1
+  AND d.deleted = 0
+  AND ptr.level = (SELECT level FROM project_level)
+ORDER BY Delay, lower(Designer) NULLS FIRST, DocID, FolderID, ProjID
