@@ -155,3 +155,100 @@ def outdated_drawings(vault: Vault, as_of=None, **params) -> DataFrame:
 def outdated_with_position(vault: Vault, as_of=None, **params) -> DataFrame:
     """The report with each row's 1-based ``Position`` in the report order."""
     return with_position(outdated_unordered(vault, as_of, **params), report_order())
+
+
+def newest_matching_drawing(vault: Vault, **params) -> DataFrame:
+    """Per designation: number of live drawings and their newest revision date."""
+    key_length = params.get("key_length", DESIGNATION_LENGTH)
+    suffix_regex = params.get("suffix_regex", DRAWING_SUFFIX_REGEX)
+    return newest_related(vault.documents, vault.user_revs, key_length, suffix_regex).select(
+        "designation", "drawings", "drawing_ts"
+    )
+
+
+def stale_dependency(vault: Vault, key_length: int = DESIGNATION_LENGTH) -> DataFrame:
+    """Live companions, whatever their folder or author, that are undated or revised on
+    a later day than their newest drawing, with the lag in days."""
+    rows = with_last_revision(companions(vault.documents), vault.user_revs, "document_ts")
+    newest = newest_related(vault.documents, vault.user_revs, key_length)
+    rows = rows.withColumn("designation", designation_key("filename", key_length)).join(
+        newest.select("designation", "drawing_ts"), "designation", "left"
+    )
+    return stale(rows, "drawing_ts", "document_ts").select(
+        "document_id",
+        "document_ts",
+        "drawing_ts",
+        days_between("drawing_ts", "document_ts").alias("lag_days"),
+    )
+
+
+def drawing_lag_days(vault: Vault, **params) -> DataFrame:
+    """Staged companions that have a dated drawing, with the day lag behind it and the
+    stale flag the report filters on."""
+    filled = filled_candidates(vault, **params).where(F.col("drawing_ts").isNotNull())
+    lag = days_between("drawing_ts", "document_ts")
+    return filled.select(
+        "document_id",
+        "folder_id",
+        "document_ts",
+        "drawing_ts",
+        lag.alias("lag_days"),
+        (lag.isNull() | (lag > 0)).alias("stale"),
+    )
+
+
+def companions_without_drawing(vault: Vault, **params) -> DataFrame:
+    """Staged companions that get no drawing date: ``no drawing`` when no live drawing
+    carries the designation, ``undated drawing`` when none of those has a date."""
+    key_length = params.get("key_length", DESIGNATION_LENGTH)
+    staged = materialize(staged_candidates(vault, **params))
+    newest = newest_related(vault.documents, vault.user_revs, key_length).select(
+        "designation", "drawings", "drawing_ts"
+    )
+    rows = staged.select(
+        "document_id", "folder_id", "filename", "project_name",
+        designation_key("filename", key_length).alias("designation"),
+    ).join(newest, "designation", "left")
+    return rows.where(F.col("drawing_ts").isNull()).select(
+        "document_id",
+        "folder_id",
+        "filename",
+        "project_name",
+        F.when(F.col("drawings").isNull(), F.lit("no drawing")).otherwise(F.lit("undated drawing")).alias("reason"),
+    )
+
+
+def drawings_without_companion(vault: Vault, key_length: int = DESIGNATION_LENGTH) -> DataFrame:
+    """Drawing designations that no live companion document carries."""
+    keys = companions(vault.documents).select(designation_key("filename", key_length).alias("designation"))
+    return newest_related(vault.documents, vault.user_revs, key_length).join(keys, "designation", "left_anti").select(
+        "designation", "drawings", "drawing_ts"
+    )
+
+
+def designation_summary(vault: Vault, key_length: int = DESIGNATION_LENGTH) -> DataFrame:
+    """Per designation: live companions and drawings carrying it and their newest dates."""
+    companion_rows = (
+        with_last_revision(companions(vault.documents), vault.user_revs, "last_ts")
+        .groupBy(designation_key("filename", key_length).alias("designation"))
+        .agg(F.count(F.lit(1)).alias("companions"), F.max("last_ts").alias("companion_ts"))
+    )
+    drawing_rows = newest_related(vault.documents, vault.user_revs, key_length)
+    return companion_rows.join(drawing_rows, "designation", "full").select(
+        "designation",
+        F.coalesce("companions", F.lit(0)).cast("long").alias("companions"),
+        F.coalesce("drawings", F.lit(0)).cast("long").alias("drawings"),
+        "companion_ts",
+        "drawing_ts",
+    )
+
+
+def outdated_by_project(vault: Vault, as_of=None, **params) -> DataFrame:
+    """Per project name: distinct documents, rows and the least and greatest delay."""
+    report = outdated_unordered(vault, as_of, **params)
+    return report.groupBy("ProjName").agg(
+        F.count_distinct("DocumentID").alias("documents"),
+        F.count(F.lit(1)).alias("report_rows"),
+        F.min("Delay").alias("min_delay"),
+        F.max("Delay").alias("max_delay"),
+    )
