@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vaultlens.operators.filters import live
 from vaultlens.operators.lookups import attribute_values, in_status
-from vaultlens.plans.corrections import overdue_unordered
+from vaultlens.plans.corrections import overdue_sql, overdue_unordered
+from vaultlens.plans.vault_sql import DESIGNER_CTE, with_ctes
 from vaultlens.settings import DESIGNER_ATTRIBUTE
 from vaultlens.sources.vault import Vault
 
@@ -167,3 +168,53 @@ def designer_workload(vault: Vault, attribute: str = DESIGNER_ATTRIBUTE, **param
         F.count("in_correction").alias("in_correction"),
         F.count("overdue").alias("overdue"),
     )
+
+
+# The same summaries as plain SQL over the vault tables, for the tests' independent check.
+_REPORT = f"({overdue_sql()}) report"
+
+OVERDUE_BY_PROJECT_SQL = f"""SELECT ProjID, ProjName, count(DISTINCT DocID) AS documents, count(*) AS report_rows,
+       max(Delay) AS max_delay
+FROM {_REPORT}
+GROUP BY ProjID, ProjName
+"""
+
+OVERDUE_BY_DESIGNER_SQL = f"""SELECT Designer, count(DISTINCT DocID) AS documents, max(Delay) AS max_delay
+FROM {_REPORT}
+GROUP BY Designer
+"""
+
+CORRECTION_BACKLOG_AGEING_SQL = f"""SELECT b.band, count(DISTINCT r.DocID) AS documents
+FROM (VALUES ('2-7', 2, 7), ('8-30', 8, 30), ('31-90', 31, 90), ('91-365', 91, 365), ('>365', 366, NULL))
+     AS b(band, low, high)
+LEFT JOIN {_REPORT.replace(') report', ') r')}
+  ON r.Delay >= b.low AND (b.high IS NULL OR r.Delay <= b.high)
+GROUP BY b.band
+"""
+
+OVERDUE_GRACE_CURVE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {g} AS grace_days, count(*) AS report_rows, count(DISTINCT DocID) AS documents\n"
+    f"FROM ({overdue_sql(grace_days=g)}) report_{g}"
+    for g in range(31)
+) + "\n"
+
+OVERDUE_CHANGES_SQL = f"""SELECT coalesce(a.DocID, b.DocID) AS DocID, coalesce(a.FolderID, b.FolderID) AS FolderID,
+       coalesce(a.ProjID, b.ProjID) AS ProjID, coalesce(a.Date, b.Date) AS Date,
+       CASE WHEN b.DocID IS NULL THEN 'new' ELSE 'cleared' END AS change,
+       coalesce(a.Delay, b.Delay) AS Delay
+FROM ({overdue_sql()}) a
+FULL OUTER JOIN ({overdue_sql(run_day="DATE '2026-09-24'")}) b
+  ON a.DocID = b.DocID AND a.FolderID = b.FolderID AND a.ProjID = b.ProjID AND a.Date = b.Date
+WHERE a.DocID IS NULL OR b.DocID IS NULL
+"""
+
+DESIGNER_WORKLOAD_SQL = with_ctes(DESIGNER_CTE) + f"""SELECT g.value AS designer, count(*) AS documents,
+       count(*) FILTER (WHERE d.status_id IN (
+           SELECT status_id FROM v_statuses
+           WHERE enabled = 1 AND lower(name) LIKE '%корректировка%')) AS in_correction,
+       count(*) FILTER (WHERE d.document_id IN (SELECT DocID FROM {_REPORT})) AS overdue
+FROM v_documents d
+JOIN designer g ON g.document_id = d.document_id
+WHERE d.deleted = 0
+GROUP BY g.value
+"""

@@ -25,6 +25,16 @@ from vaultlens.settings import (
     GRACE_DAYS,
     PROJECTS_ANCHOR,
 )
+from vaultlens.plans.vault_sql import (
+    AS_OF_DAY,
+    CORRECTION_CANDIDATES_CTE,
+    DESIGNER_CTE,
+    LATEST_MOVES_CTE,
+    PROJECT_LEVEL_CTE,
+    PROJECT_LINKS_CTE,
+    age_days,
+    with_ctes,
+)
 from vaultlens.sources.vault import Vault
 
 OVERDUE_COLUMNS = ("FileName", "Date", "Delay", "DocID", "Designer", "FolderID", "ProjID", "ProjName")
@@ -107,3 +117,38 @@ def overdue_corrections(vault: Vault, **params) -> DataFrame:
 def overdue_with_position(vault: Vault, **params) -> DataFrame:
     """The report with each row's 1-based ``Position`` in the report order."""
     return with_position(overdue_unordered(vault, **params), report_order())
+
+
+# The report as plain SQL over the vault tables, for the tests' independent check.
+def overdue_sql(run_day: str = AS_OF_DAY, grace_days: int = GRACE_DAYS, distinct: bool = True) -> str:
+    """The report's rows (unordered) at the run day ``run_day`` (a SQL date literal)."""
+    age = age_days("m.ts", run_day)
+    return with_ctes(
+        DESIGNER_CTE, PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, LATEST_MOVES_CTE, CORRECTION_CANDIDATES_CTE
+    ) + f"""SELECT {"DISTINCT" if distinct else ""}
+    c.filename AS FileName,
+    strftime(m.ts, '%d.%m.%Y') || '  ' AS Date,
+    CASE WHEN {age} - {grace_days} IN (0, -1) THEN 1 ELSE {age} END AS Delay,
+    c.document_id AS DocID,
+    g.value AS Designer,
+    pl.folder_id AS FolderID,
+    pl.project_id AS ProjID,
+    pl.project_name AS ProjName
+FROM candidates c
+JOIN latest_moves m ON m.document_id = c.document_id
+JOIN project_links pl ON pl.document_id = c.document_id
+LEFT JOIN designer g ON g.document_id = c.document_id
+WHERE {age} > {grace_days}
+"""
+
+
+_REPORT_ORDER = "Delay, lower(Designer) NULLS FIRST, DocID, FolderID, ProjID"
+
+OVERDUE_CORRECTIONS_SQL = overdue_sql() + f"ORDER BY {_REPORT_ORDER}\n"
+
+REPORT_PROJECTION_SQL = overdue_sql(distinct=False)
+
+REPORT_ORDER_SQL = (
+    f"SELECT *, CAST(row_number() OVER (ORDER BY {_REPORT_ORDER}) AS INTEGER) AS Position\n"
+    f"FROM ({overdue_sql()}) report\n"
+)

@@ -35,6 +35,16 @@ from vaultlens.settings import (
     PROJECTS_ANCHOR,
     STAGING_WIDTHS,
 )
+from vaultlens.plans.vault_sql import (
+    COMPANION_DRAWINGS_CTE,
+    COMPANIONS_CTE,
+    DESIGNER_CTE,
+    DOCUMENT_TS_CTE,
+    PROJECT_LEVEL_CTE,
+    PROJECT_LINKS_CTE,
+    age_days,
+    with_ctes,
+)
 from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
 
@@ -252,3 +262,117 @@ def outdated_by_project(vault: Vault, as_of=None, **params) -> DataFrame:
         F.min("Delay").alias("min_delay"),
         F.max("Delay").alias("max_delay"),
     )
+
+
+# The same results as plain SQL over the vault tables, for the tests' independent check.
+# Drawings are found with a true LIKE join on each companion's drawing pattern.
+
+_STAGED_CTE = """staged AS (
+    SELECT DISTINCT
+        c.document_id, pl.folder_id, c.filename, pl.project_name, r.ts AS document_ts,
+        g.value AS designer, substr(c.filename, 1, 21) || 'СБ%.slddrw' AS drawing_pattern
+    FROM companions c
+    JOIN project_links pl ON pl.document_id = c.document_id
+    LEFT JOIN document_ts r ON r.document_id = c.document_id
+    LEFT JOIN designer g ON g.document_id = c.document_id
+    WHERE EXISTS (
+        SELECT 1 FROM v_revisions rv JOIN v_users u ON u.user_id = rv.user_id
+        WHERE rv.document_id = c.document_id AND rv.rev_nr = 1)
+)"""
+
+_FILLED_CTE = """filled AS (
+    SELECT s.*, cd.drawing_ts, cd.drawings
+    FROM staged s JOIN companion_drawings cd ON cd.document_id = s.document_id
+)"""
+
+_STAGING = with_ctes(
+    DESIGNER_CTE, PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, DOCUMENT_TS_CTE, COMPANIONS_CTE,
+    COMPANION_DRAWINGS_CTE, _STAGED_CTE, _FILLED_CTE,
+)
+
+_STALE = "f.drawing_ts IS NOT NULL AND (f.document_ts IS NULL OR CAST(f.document_ts AS DATE) > CAST(f.drawing_ts AS DATE))"
+
+STAGED_CANDIDATES_SQL = _STAGING + """SELECT document_id, folder_id, filename, project_name, document_ts, designer,
+       drawing_pattern, CAST(NULL AS TIMESTAMP) AS drawing_ts
+FROM staged
+"""
+
+DRAWING_DATE_UPDATE_SQL = _STAGING + """SELECT document_id, folder_id, filename, project_name, document_ts, designer,
+       drawing_pattern, drawing_ts
+FROM filled
+"""
+
+_OUTDATED_SELECT = f"""SELECT f.document_id AS DocumentID, f.folder_id AS ProjectID, f.filename AS Filename,
+       f.project_name AS ProjName, f.designer AS Designer, {age_days('f.drawing_ts')} AS Delay
+FROM filled f
+WHERE {_STALE}
+"""
+
+OUTDATED_DRAWINGS_SQL = _STAGING + _OUTDATED_SELECT + "ORDER BY Delay, DocumentID, ProjectID\n"
+
+OUTDATED_DRAWINGS_ORDER_SQL = (
+    _STAGING
+    + "SELECT *, CAST(row_number() OVER (ORDER BY Delay, DocumentID, ProjectID) AS INTEGER) AS Position\n"
+    + f"FROM ({_OUTDATED_SELECT}) report\n"
+)
+
+OUTDATED_DRAWINGS_BY_PROJECT_SQL = (
+    _STAGING
+    + """SELECT ProjName, count(DISTINCT DocumentID) AS documents, count(*) AS report_rows,
+       min(Delay) AS min_delay, max(Delay) AS max_delay
+"""
+    + f"FROM ({_OUTDATED_SELECT}) report\nGROUP BY ProjName\n"
+)
+
+DRAWING_LAG_DAYS_SQL = _STAGING + """SELECT document_id, folder_id, document_ts, drawing_ts,
+       CAST(date_diff('day', CAST(drawing_ts AS DATE), CAST(document_ts AS DATE)) AS INTEGER) AS lag_days,
+       coalesce(CAST(document_ts AS DATE) > CAST(drawing_ts AS DATE), true) AS stale
+FROM filled
+WHERE drawing_ts IS NOT NULL
+"""
+
+COMPANIONS_WITHOUT_DRAWING_SQL = _STAGING + """SELECT document_id, folder_id, filename, project_name,
+       CASE WHEN drawings = 0 THEN 'no drawing' ELSE 'undated drawing' END AS reason
+FROM filled
+WHERE drawing_ts IS NULL
+"""
+
+STALE_DEPENDENCY_SQL = (
+    with_ctes(DOCUMENT_TS_CTE, COMPANIONS_CTE, COMPANION_DRAWINGS_CTE)
+    + f"""SELECT c.document_id, r.ts AS document_ts, cd.drawing_ts,
+       CAST(date_diff('day', CAST(cd.drawing_ts AS DATE), CAST(r.ts AS DATE)) AS INTEGER) AS lag_days
+FROM companions c
+JOIN companion_drawings cd ON cd.document_id = c.document_id
+LEFT JOIN document_ts r ON r.document_id = c.document_id
+WHERE {_STALE.replace('f.document_ts', 'r.ts').replace('f.drawing_ts', 'cd.drawing_ts')}
+"""
+)
+
+_DRAWINGS_CTE = r"""drawing_keys AS (
+    SELECT lower(substr(d.filename, 1, 21)) AS designation, count(*) AS drawings, max(r.ts) AS drawing_ts
+    FROM v_documents d
+    LEFT JOIN document_ts r ON r.document_id = d.document_id
+    WHERE d.deleted = 0
+      AND length(d.filename) > 21
+      AND regexp_full_match(substr(d.filename, 22), '(?is)СБ.*\.slddrw')
+    GROUP BY lower(substr(d.filename, 1, 21))
+)"""
+
+NEWEST_MATCHING_DRAWING_SQL = with_ctes(DOCUMENT_TS_CTE, _DRAWINGS_CTE) + "SELECT designation, drawings, drawing_ts FROM drawing_keys\n"
+
+DRAWINGS_WITHOUT_COMPANION_SQL = with_ctes(DOCUMENT_TS_CTE, COMPANIONS_CTE, _DRAWINGS_CTE) + """SELECT designation, drawings, drawing_ts
+FROM drawing_keys
+WHERE designation NOT IN (SELECT lower(substr(filename, 1, 21)) FROM companions)
+"""
+
+_COMPANION_KEYS_CTE = """companion_keys AS (
+    SELECT lower(substr(c.filename, 1, 21)) AS designation, count(*) AS companions, max(r.ts) AS companion_ts
+    FROM companions c LEFT JOIN document_ts r ON r.document_id = c.document_id
+    GROUP BY lower(substr(c.filename, 1, 21))
+)"""
+
+DESIGNATION_SUMMARY_SQL = with_ctes(DOCUMENT_TS_CTE, COMPANIONS_CTE, _DRAWINGS_CTE, _COMPANION_KEYS_CTE) + """SELECT coalesce(k.designation, dk.designation) AS designation,
+       coalesce(k.companions, 0) AS companions, coalesce(dk.drawings, 0) AS drawings,
+       k.companion_ts, dk.drawing_ts
+FROM companion_keys k FULL OUTER JOIN drawing_keys dk ON dk.designation = k.designation
+"""
