@@ -152,3 +152,9 @@ REPORT_ORDER_SQL = (
     f"SELECT *, CAST(row_number() OVER (ORDER BY {_REPORT_ORDER}) AS INTEGER) AS Position\n"
     f"FROM ({overdue_sql()}) report\n"
 )
+
+# The dated history of the reports of two weekly runs, each under its run day.
+OVERDUE_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, {day} AS run_date FROM ({overdue_sql(run_day=day)}) run_{i}"
+    for i, day in enumerate(("DATE '2026-09-24'", AS_OF_DAY))
+) + "\n"

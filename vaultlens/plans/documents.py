@@ -21,6 +21,13 @@ from vaultlens.settings import (
     STAGING_WIDTHS,
     TITLE_ATTRIBUTE,
 )
+from vaultlens.plans.vault_sql import (
+    DESIGNER_CTE,
+    PROJECT_LEVEL_CTE,
+    PROJECT_LINKS_CTE,
+    attribute_cte,
+    with_ctes,
+)
 from vaultlens.sources.vault import Vault
 
 
@@ -213,3 +220,112 @@ def project_file_counts(vault: Vault, anchor: str = PROJECTS_ANCHOR) -> DataFram
         F.count_distinct(F.when(F.col("deleted") == 1, F.col("document_id"))).alias("deleted_documents"),
         F.count(F.lit(1)).alias("links"),
     )
+
+
+# The same results as plain SQL over the vault tables, for the tests' independent check.
+
+LIVE_DOCUMENTS_SQL = "SELECT document_id, filename, status_id, deleted FROM v_documents WHERE deleted = 0\n"
+
+NAME_MATCH_SQL = "SELECT document_id, filename FROM v_documents WHERE lower(filename) LIKE '%сб%.slddrw'\n"
+
+FILENAME_EXCLUSIONS_SQL = """SELECT document_id, filename
+FROM v_documents
+WHERE lower(filename) NOT LIKE '%^игт.%'
+  AND lower(filename) NOT LIKE 'элемент%'
+  AND lower(filename) NOT LIKE 'sheet%'
+  AND lower(filename) NOT LIKE '%^копия%'
+"""
+
+FILENAME_TEMPLATE_SQL = r"""SELECT document_id, filename, substr(filename, 1, 21) AS designation
+FROM v_documents
+WHERE regexp_full_match(filename, '(?is)ИГТ\.[0-9]{6}\.[0-9]{3}\.[0-9]{2}\.[0-9]{3}И1.*\.docx')
+"""
+
+DESIGNATION_KEY_SQL = "SELECT document_id, filename, substr(filename, 1, 21) AS designation FROM v_documents\n"
+
+DRAWING_PATTERN_SQL = r"""SELECT document_id, substr(filename, 1, 21) || 'СБ%.slddrw' AS drawing_pattern
+FROM v_documents
+WHERE regexp_full_match(filename, '(?is)ИГТ\.[0-9]{6}\.[0-9]{3}\.[0-9]{2}\.[0-9]{3}И1.*\.docx')
+"""
+
+STATUS_SEMI_JOIN_SQL = """SELECT d.document_id, d.status_id, s.name AS status_name
+FROM v_documents d
+JOIN v_statuses s ON s.status_id = d.status_id
+WHERE s.enabled = 1 AND lower(s.name) LIKE '%корректировка%'
+"""
+
+DOCUMENT_FOLDERS_SQL = """SELECT d.document_id, l.folder_id, d.filename, d.deleted
+FROM v_documents d JOIN v_doc_folders l ON l.document_id = d.document_id
+"""
+
+ANCESTOR_AT_LEVEL_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE) + (
+    "SELECT document_id, folder_id, project_id, project_name, project_deleted FROM project_links\n"
+)
+
+ATTRIBUTE_ID_LOOKUP_SQL = f"""SELECT (
+    SELECT variable_id FROM v_variables WHERE lower(rtrim(name)) = lower('{DESIGNER_ATTRIBUTE}')
+) AS variable_id
+"""
+
+PROJECT_LEVEL_SQL = with_ctes(PROJECT_LEVEL_CTE) + "SELECT level FROM project_level\n"
+
+DOCUMENT_ATTRIBUTE_SQL = with_ctes(DESIGNER_CTE) + """SELECT d.document_id, g.value AS designer
+FROM v_documents d LEFT JOIN designer g ON g.document_id = d.document_id
+"""
+
+DOCUMENT_ATTRIBUTES_WIDE_SQL = with_ctes(
+    DESIGNER_CTE, attribute_cte("checker", CHECKER_ATTRIBUTE), attribute_cte("title", TITLE_ATTRIBUTE)
+) + """SELECT d.document_id, g.value AS designer, c.value AS checker, t.value AS title
+FROM v_documents d
+LEFT JOIN designer g ON g.document_id = d.document_id
+LEFT JOIN checker c ON c.document_id = d.document_id
+LEFT JOIN title t ON t.document_id = d.document_id
+"""
+
+DOCUMENTS_WITHOUT_FOLDER_SQL = """SELECT d.document_id, d.filename
+FROM v_documents d
+WHERE d.deleted = 0 AND NOT EXISTS (SELECT 1 FROM v_doc_folders l WHERE l.document_id = d.document_id)
+"""
+
+DOCUMENTS_OUTSIDE_PROJECTS_SQL = with_ctes(PROJECT_LEVEL_CTE) + """SELECT d.document_id, d.filename, count(*) AS links
+FROM v_documents d
+JOIN v_doc_folders l ON l.document_id = d.document_id
+WHERE d.deleted = 0
+GROUP BY d.document_id, d.filename
+HAVING count(*) FILTER (WHERE l.folder_id IN (
+    SELECT folder_id FROM v_folder_tree WHERE level = (SELECT level FROM project_level))) = 0
+"""
+
+DUPLICATE_FILENAMES_SQL = """SELECT rtrim(lower(filename), ' ') AS name_key, count(*) AS documents,
+       min(document_id) AS min_document_id
+FROM v_documents
+WHERE deleted = 0
+GROUP BY rtrim(lower(filename), ' ')
+HAVING count(*) >= 2
+"""
+
+STAGING_VIOLATIONS_SQL = with_ctes(DESIGNER_CTE) + """SELECT document_id, 'designer' AS field, CAST(length(value) AS INTEGER) AS length
+FROM designer
+WHERE length(value) > 100 AND document_id IN (SELECT document_id FROM v_documents)
+UNION ALL
+SELECT document_id, 'filename' AS field, CAST(length(filename) AS INTEGER) AS length
+FROM v_documents
+WHERE length(filename) > 255
+"""
+
+STATUS_COUNTS_BY_PROJECT_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE) + """SELECT pl.project_id, pl.project_name, s.name AS status_name, count(DISTINCT d.document_id) AS documents
+FROM project_links pl
+JOIN v_documents d ON d.document_id = pl.document_id
+LEFT JOIN v_statuses s ON s.status_id = d.status_id
+WHERE d.deleted = 0
+GROUP BY pl.project_id, pl.project_name, s.name
+"""
+
+PROJECT_FILE_COUNTS_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE) + """SELECT pl.project_id, pl.project_name,
+       count(DISTINCT d.document_id) FILTER (WHERE d.deleted = 0) AS live_documents,
+       count(DISTINCT d.document_id) FILTER (WHERE d.deleted = 1) AS deleted_documents,
+       count(*) AS links
+FROM project_links pl
+JOIN v_documents d ON d.document_id = pl.document_id
+GROUP BY pl.project_id, pl.project_name
+"""

@@ -89,3 +89,41 @@ def folder_tree_consistency(vault: Vault) -> DataFrame:
     missing = derived.subtract(stored).withColumn("side", F.lit("missing"))
     extra = stored.subtract(derived).withColumn("side", F.lit("extra"))
     return missing.unionByName(extra)
+
+
+# The same results as plain SQL over the vault tables, for the tests' independent check:
+# a recursive walk from every folder up its parent links.
+_WALK_CTE = """walk(folder_id, node, next_id, steps, path, seen) AS (
+    SELECT folder_id, folder_id, parent_id, 0, name, [folder_id]
+    FROM v_folders
+    UNION ALL
+    SELECT w.folder_id, f.folder_id, f.parent_id, w.steps + 1, f.name || '/' || w.path,
+           list_append(w.seen, f.folder_id)
+    FROM walk w JOIN v_folders f ON f.folder_id = w.next_id
+    WHERE NOT list_contains(w.seen, f.folder_id)
+)"""
+
+_ROOTED_CTE = """rooted AS (
+    SELECT folder_id, steps AS depth, path FROM walk WHERE next_id IS NULL
+)"""
+
+FOLDER_PATHS_SQL = "WITH RECURSIVE " + _WALK_CTE + ",\n" + _ROOTED_CTE + """
+SELECT f.folder_id, CAST(r.depth AS INTEGER) AS depth, r.path
+FROM v_folders f LEFT JOIN rooted r ON r.folder_id = f.folder_id
+"""
+
+_CLOSURE_SELECT = """SELECT w.node AS ancestor_id, w.folder_id, CAST(r.depth - w.steps AS INTEGER) AS level
+FROM walk w JOIN rooted r ON r.folder_id = w.folder_id
+"""
+
+FOLDER_TREE_CLOSURE_SQL = "WITH RECURSIVE " + _WALK_CTE + ",\n" + _ROOTED_CTE + "\n" + _CLOSURE_SELECT
+
+FOLDER_TREE_CONSISTENCY_SQL = "WITH RECURSIVE " + _WALK_CTE + ",\n" + _ROOTED_CTE + f""",
+derived AS (
+{_CLOSURE_SELECT})
+(SELECT ancestor_id, folder_id, level, 'missing' AS side FROM (
+    SELECT * FROM derived EXCEPT SELECT ancestor_id, folder_id, level FROM v_folder_tree) m)
+UNION ALL
+(SELECT ancestor_id, folder_id, level, 'extra' AS side FROM (
+    SELECT ancestor_id, folder_id, level FROM v_folder_tree EXCEPT SELECT * FROM derived) e)
+"""

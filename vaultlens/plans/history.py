@@ -12,6 +12,7 @@ from vaultlens.operators.history import (
     latest_transitions,
 )
 from vaultlens.settings import GRACE_DAYS
+from vaultlens.plans.vault_sql import AS_OF, DOCUMENT_TS_CTE, LATEST_MOVES_CTE, age_days, with_ctes
 from vaultlens.sources.vault import Vault
 
 TRANSITION_COLUMNS = ("document_id", "transition_nr", "ts", "user_id")
@@ -211,3 +212,99 @@ def user_activity(vault: Vault) -> DataFrame:
     return per_user.join(vault.users.select("user_id", "login"), "user_id", "left").select(
         "user_id", "login", "revisions", "transitions", "documents"
     )
+
+
+# The same results as plain SQL over the vault tables, for the tests' independent check.
+
+LAST_REVISION_DATE_SQL = """SELECT document_id, max(ts) AS last_ts, count(*) AS revisions
+FROM v_user_revs GROUP BY document_id
+"""
+
+DOCUMENTS_LAST_REVISED_SQL = with_ctes(DOCUMENT_TS_CTE) + """SELECT d.document_id, d.filename, r.ts AS last_ts
+FROM v_documents d LEFT JOIN document_ts r ON r.document_id = d.document_id
+"""
+
+DAY_DIFFERENCE_SQL = f"SELECT document_id, transition_nr, ts, {age_days('ts')} AS days FROM v_transitions\n"
+
+DATE_LABEL_SQL = "SELECT document_id, ts, strftime(ts, '%d.%m.%Y') || '  ' AS label FROM v_transitions\n"
+
+DELAY_CASE_SQL = with_ctes(LATEST_MOVES_CTE) + f"""SELECT document_id, transition_nr, ts, {age_days('ts')} AS age,
+       CASE WHEN {age_days('ts')} - {GRACE_DAYS} IN (0, -1) THEN 1 ELSE {age_days('ts')} END AS delay
+FROM latest_moves
+WHERE ts IS NOT NULL
+"""
+
+TRANSITIONS_DISTINCT_SQL = "SELECT DISTINCT document_id, transition_nr, ts, user_id FROM v_transitions\n"
+
+AGE_THRESHOLD_SQL = f"""SELECT document_id, transition_nr, ts, user_id, {age_days('ts')} AS age
+FROM v_transitions
+WHERE {age_days('ts')} > {GRACE_DAYS}
+"""
+
+FUTURE_DATED_HISTORY_SQL = f"""SELECT 'v_transitions' AS source, document_id, ts FROM v_transitions WHERE ts > {AS_OF}
+UNION ALL
+SELECT 'v_user_revs' AS source, document_id, ts FROM v_user_revs WHERE ts > {AS_OF}
+"""
+
+LATEST_TRANSITION_SQL = with_ctes(LATEST_MOVES_CTE) + "SELECT document_id, transition_nr, ts, user_id FROM latest_moves\n"
+
+TRANSITION_TIES_SQL = with_ctes(LATEST_MOVES_CTE) + """SELECT document_id, max(transition_nr) AS last_nr, count(*) AS rows,
+       count(DISTINCT CAST(ts AS DATE)) AS days
+FROM latest_moves
+GROUP BY document_id
+HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_TRANSITIONS_SQL = """SELECT DISTINCT t.document_id, t.transition_nr, t.ts,
+       (SELECT max(e.ts) FROM v_transitions e
+        WHERE e.document_id = t.document_id AND e.transition_nr < t.transition_nr) AS latest_earlier_ts
+FROM v_transitions t
+WHERE t.transition_nr IS NOT NULL AND t.ts IS NOT NULL
+  AND EXISTS (
+    SELECT 1 FROM v_transitions e
+    WHERE e.document_id = t.document_id AND e.transition_nr < t.transition_nr AND e.ts > t.ts)
+"""
+
+CURRENT_DOCUMENT_STATE_SQL = with_ctes(LATEST_MOVES_CTE) + f""", last_move AS (
+    SELECT document_id, max(transition_nr) AS last_nr, max(ts) AS last_ts
+    FROM latest_moves GROUP BY document_id
+)
+SELECT d.document_id, m.last_nr, m.last_ts, s.name AS status_name, s.enabled, d.deleted,
+       {age_days('m.last_ts')} AS age_days
+FROM v_documents d
+LEFT JOIN last_move m ON m.document_id = d.document_id
+LEFT JOIN v_statuses s ON s.status_id = d.status_id
+"""
+
+FIRST_REVISION_BY_KNOWN_USER_SQL = """SELECT DISTINCT r.document_id
+FROM v_revisions r JOIN v_users u ON u.user_id = r.user_id
+WHERE r.rev_nr = 1
+"""
+
+UNKNOWN_AUTHOR_REVISIONS_SQL = """SELECT document_id, rev_nr, user_id, count(*) AS rows
+FROM v_revisions
+WHERE user_id NOT IN (SELECT user_id FROM v_users)
+GROUP BY document_id, rev_nr, user_id
+"""
+
+MISSING_FIRST_REVISION_SQL = """SELECT d.document_id, (SELECT min(r.rev_nr) FROM v_revisions r WHERE r.document_id = d.document_id) AS first_rev
+FROM v_documents d
+WHERE NOT EXISTS (SELECT 1 FROM v_revisions r WHERE r.document_id = d.document_id AND r.rev_nr = 1)
+"""
+
+REVISION_ACTIVITY_MONTHLY_SQL = """SELECT strftime(ts, '%Y-%m') AS month, count(*) AS revisions, count(DISTINCT document_id) AS documents
+FROM v_user_revs
+WHERE ts IS NOT NULL
+GROUP BY strftime(ts, '%Y-%m')
+"""
+
+USER_ACTIVITY_SQL = """WITH acts AS (
+    SELECT user_id, document_id, 1 AS is_revision, 0 AS is_transition FROM v_revisions WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT user_id, document_id, 0, 1 FROM v_transitions WHERE user_id IS NOT NULL
+)
+SELECT a.user_id, u.login, sum(a.is_revision) AS revisions, sum(a.is_transition) AS transitions,
+       count(DISTINCT a.document_id) AS documents
+FROM acts a LEFT JOIN v_users u ON u.user_id = a.user_id
+GROUP BY a.user_id, u.login
+"""

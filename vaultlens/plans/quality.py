@@ -126,3 +126,54 @@ def clean_load(vault: Vault, output: str) -> DataFrame:
             (F.col("row_count") - F.col("kept") - F.coalesce("quarantined", F.lit(0))).cast("long").alias("dropped_repeats"),
         )
     )
+
+
+# The same results as plain SQL over the vault tables, for the tests' independent check.
+VAULT_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES
+) + "\n"
+
+_REFERENCE_CHECKS = (
+    ("transitions_unknown_document", "v_transitions", "document_id", "v_documents", "document_id"),
+    ("user_revs_unknown_document", "v_user_revs", "document_id", "v_documents", "document_id"),
+    ("revisions_unknown_document", "v_revisions", "document_id", "v_documents", "document_id"),
+    ("values_unknown_document", "v_variable_values", "document_id", "v_documents", "document_id"),
+    ("doc_folders_unknown_document", "v_doc_folders", "document_id", "v_documents", "document_id"),
+    ("doc_folders_unknown_folder", "v_doc_folders", "folder_id", "v_folders", "folder_id"),
+    ("folders_unknown_parent", "v_folders", "parent_id", "v_folders", "folder_id"),
+    ("revisions_unknown_user", "v_revisions", "user_id", "v_users", "user_id"),
+    ("transitions_unknown_user", "v_transitions", "user_id", "v_users", "user_id"),
+    ("documents_unknown_status", "v_documents", "status_id", "v_statuses", "status_id"),
+)
+
+VAULT_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{check}' AS check, count(*) AS bad_rows FROM {table} t\n"
+        f"WHERE t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{ref_col} = t.{col})"
+        for check, table, col, ref, ref_col in _REFERENCE_CHECKS
+    ]
+    + [
+        "SELECT 'tree_unknown_folder' AS check, count(*) AS bad_rows FROM v_folder_tree t\n"
+        "WHERE t.ancestor_id NOT IN (SELECT folder_id FROM v_folders)\n"
+        "   OR t.folder_id NOT IN (SELECT folder_id FROM v_folders)"
+    ]
+) + "\n"
+
+
+def _clean_load_part(table: str) -> str:
+    checks = []
+    if table in DOCUMENT_CHILDREN:
+        checks.append("t.document_id NOT IN (SELECT document_id FROM v_documents)")
+    if table == "v_doc_folders":
+        checks.append("t.folder_id NOT IN (SELECT folder_id FROM v_folders)")
+    bad = " OR ".join(checks) or "false"
+    distinct = "DISTINCT " if table in HISTORY_TABLES else ""
+    good = f"(SELECT count(*) FROM (SELECT {distinct}* FROM {table} t WHERE NOT ({bad})) g)"
+    return (
+        f"SELECT '{table}' AS table_name, {good} AS kept,\n"
+        f"       (SELECT count(*) FROM {table} t WHERE {bad}) AS quarantined,\n"
+        f"       (SELECT count(*) FROM {table} t WHERE NOT ({bad})) - {good} AS dropped_repeats"
+    )
+
+
+VAULT_CLEAN_LOAD_SQL = "\nUNION ALL\n".join(_clean_load_part(t) for t in TABLES) + "\n"
