@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy, history, quality
+from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy, history, quality, risk
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
 from vaultlens.sources import sinks
 from vaultlens.sources.vault import load_vault, stream_table
@@ -96,6 +96,12 @@ def designer_workload(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> Da
     return backlog.designer_workload(load_vault(spark, location), as_of=as_of)
 
 
+def overdue_risk_model(spark: SparkSession, location: str, as_of=RUN_AS_OF, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Files in correction that are not yet overdue, with the probability (from a model
+    fitted on the vault's finished stays) that they will become overdue."""
+    return risk.overdue_risk(load_vault(spark, location), as_of=as_of, grace_days=grace_days)
+
+
 # --- outdated-drawings details and summaries ------------------------------------------
 
 
