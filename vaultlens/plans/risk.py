@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, days_between
 from vaultlens.plans.corrections import correction_candidates
+from vaultlens.plans.vault_sql import AS_OF, age_days
 from vaultlens.settings import GRACE_DAYS
 from vaultlens.sources.vault import Vault
 
@@ -98,6 +99,42 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
     )
 
 
+def workflow_stay_lengths(vault: Vault, as_of=None) -> DataFrame:
+    """How long each file stayed at each workflow move: one row per document and
+    transition number, with the first time it reached that number, the first time it
+    reached the next one (NULL while the stay is open at the run time) and the stay in
+    calendar days (open stays are aged to the run time)."""
+    now = as_of_column(as_of)
+    steps = _steps(vault).select("document_id", "transition_nr", "ts")
+    nxt = steps.select(
+        "document_id", (F.col("transition_nr") - 1).alias("transition_nr"), F.col("ts").alias("next_ts")
+    )
+    stays = steps.join(nxt, ["document_id", "transition_nr"], "left").withColumn(
+        "next_ts", F.when(F.col("next_ts") <= now, F.col("next_ts"))
+    )
+    return stays.select(
+        "document_id",
+        "transition_nr",
+        "ts",
+        "next_ts",
+        F.coalesce(days_between("ts", "next_ts"), days_between("ts", now)).cast("int").alias("stay_days"),
+    )
+
+
+WORKFLOW_STAY_LENGTHS_SQL = f"""WITH steps AS (
+    SELECT document_id, transition_nr, min(ts) AS ts
+    FROM v_transitions
+    WHERE transition_nr IS NOT NULL AND ts IS NOT NULL
+    GROUP BY document_id, transition_nr
+)
+SELECT s.document_id, s.transition_nr, s.ts,
+       CASE WHEN n.ts <= {AS_OF} THEN n.ts END AS next_ts,
+       CASE WHEN n.ts <= {AS_OF} THEN {age_days('s.ts', 'CAST(n.ts AS DATE)')} ELSE {age_days('s.ts')} END AS stay_days
+FROM steps s
+LEFT JOIN steps n ON n.document_id = s.document_id AND n.transition_nr = s.transition_nr + 1
+"""
+
+
 def held_out(df: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
     """True for the rows of the held-out documents (about ``fraction`` of them)."""
     bucket = F.pmod(F.xxhash64(F.col("document_id"), F.lit(seed)), F.lit(1000))
