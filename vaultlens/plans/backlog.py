@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from vaultlens.operators.filters import live
 from vaultlens.operators.lookups import attribute_values, in_status
-from vaultlens.plans.corrections import overdue_sql, overdue_unordered
+from vaultlens.functions.dates import as_of_column, date_label, days_between, delay
+from vaultlens.plans.corrections import correction_moves, overdue_sql, overdue_unordered
 from vaultlens.plans.vault_sql import DESIGNER_CTE, with_ctes
-from vaultlens.settings import DESIGNER_ATTRIBUTE
+from vaultlens.settings import DESIGNER_ATTRIBUTE, GRACE_DAYS
 from vaultlens.sources.vault import Vault
 
 # Age bands of the backlog report, in days (bounds inclusive; None = open-ended).
@@ -129,22 +130,28 @@ def overdue_grace_curve(vault: Vault, max_grace: int = 30, **params) -> DataFram
     )
 
 
-def overdue_changes(vault: Vault, before, after, **params) -> DataFrame:
+def overdue_changes(vault: Vault, before, after, grace_days: int = GRACE_DAYS, **params) -> DataFrame:
     """Report rows present at only one of two run dates: ``new`` (only ``after``) or
-    ``cleared`` (only ``before``), matched on document, folder, project and day."""
-    key = ["DocID", "FolderID", "ProjID", "Date"]
-    tagged = (
-        overdue_unordered(vault, as_of=before, **params)
-        .select(*key, "Delay", F.lit("cleared").alias("change"))
-        .unionByName(
-            overdue_unordered(vault, as_of=after, **params).select(*key, "Delay", F.lit("new").alias("change"))
-        )
-    )
+    ``cleared`` (only ``before``), matched on document, folder, project and day.
+
+    Both runs see the same tables, so their rows differ only in the age test: one pass
+    over the report's candidate rows ages each at both run dates.
+    """
+    rows = correction_moves(vault, **params)
+    age_before = days_between("ts", as_of_column(before))
+    age_after = days_between("ts", as_of_column(after))
+    in_before, in_after = age_before > grace_days, age_after > grace_days
     return (
-        tagged.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("runs"), F.max("change").alias("change"), F.max("Delay").alias("Delay"))
-        .where(F.col("runs") == 1)
-        .select(*key, "change", "Delay")
+        rows.where(in_before != in_after)
+        .select(
+            F.col("document_id").alias("DocID"),
+            F.col("folder_id").alias("FolderID"),
+            F.col("project_id").alias("ProjID"),
+            date_label("ts").alias("Date"),
+            F.when(in_after, F.lit("new")).otherwise(F.lit("cleared")).alias("change"),
+            F.when(in_after, delay(age_after, grace_days)).otherwise(delay(age_before, grace_days)).alias("Delay"),
+        )
+        .distinct()
     )
 
 

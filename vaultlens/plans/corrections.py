@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultlens.functions.dates import as_of_column, date_label, delay
-from vaultlens.operators.filters import exclude_names, live, older_than
+from vaultlens.functions.dates import as_of_column, date_label, days_between, delay
+from vaultlens.operators.filters import exclude_names, live
 from vaultlens.operators.folders import ancestor_at_level, in_folders, project_level
 from vaultlens.operators.history import latest_transitions
 from vaultlens.operators.lookups import in_status, with_attribute
@@ -64,40 +64,51 @@ def report_order() -> list[Column]:
     ]
 
 
-def overdue_rows(
+def correction_moves(
     vault: Vault,
-    as_of=None,
-    grace_days: int = GRACE_DAYS,
     status_like: str = CORRECTION_STATUS,
     exclude: tuple[str, ...] = CORRECTION_EXCLUSIONS,
     anchor: str = PROJECTS_ANCHOR,
     attribute: str = DESIGNER_ATTRIBUTE,
 ) -> DataFrame:
-    """The report's columns for every joined row, before duplicates are removed.
+    """The latest dated moves of the correction candidates, with designer, folder link
+    and project: the report's rows before any age test.
 
     Latest moves are found over the whole history first: the partial group limit keeps
     the shuffle at about one row per document and map task, however skewed the history.
     Everything keyed by document (candidates, latest moves, designer, folder links) then
-    joins on the same partitioning before rows are rolled up to projects.
+    joins on the same partitioning before rows are rolled up to projects. An age filter
+    applied to the result is pushed below these joins to the latest moves.
     """
-    now = as_of_column(as_of)
     level = project_level(vault.folders, vault.folder_tree, anchor)
-    latest = latest_transitions(vault.transitions.select("document_id", "transition_nr", "ts"))
-    overdue = older_than(latest, "ts", now, grace_days, age_col="age")
-    rows = correction_candidates(vault, status_like, exclude).join(overdue, "document_id")
+    latest = latest_transitions(vault.transitions.select("document_id", "transition_nr", "ts")).where(
+        F.col("ts").isNotNull()
+    )
+    rows = correction_candidates(vault, status_like, exclude).join(latest.drop("transition_nr"), "document_id")
     rows = with_attribute(rows, vault.variable_values, vault.variables, attribute, "designer")
     rows = in_folders(rows, vault.doc_folders)
-    rows = ancestor_at_level(rows, vault.folder_tree, vault.folders, level)
-    return rows.select(
+    return ancestor_at_level(rows, vault.folder_tree, vault.folders, level)
+
+
+def report_columns(rows: DataFrame, age: Column, grace_days: int) -> list[Column]:
+    """The report's eight columns of :func:`correction_moves` rows aged ``age`` days."""
+    return [
         F.col("filename").alias("FileName"),
         date_label("ts").alias("Date"),
-        delay("age", grace_days).alias("Delay"),
+        delay(age, grace_days).alias("Delay"),
         F.col("document_id").alias("DocID"),
         F.col("designer").alias("Designer"),
         F.col("folder_id").alias("FolderID"),
         F.col("project_id").alias("ProjID"),
         F.col("project_name").alias("ProjName"),
-    )
+    ]
+
+
+def overdue_rows(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, **params) -> DataFrame:
+    """The report's columns for every joined row, before duplicates are removed."""
+    rows = correction_moves(vault, **params)
+    age = days_between("ts", as_of_column(as_of))
+    return rows.where(age > grace_days).select(*report_columns(rows, age, grace_days))
 
 
 def overdue_unordered(vault: Vault, **params) -> DataFrame:

@@ -103,7 +103,7 @@ def out_of_order_transitions(vault: Vault, block_size: int = 4096) -> DataFrame:
     """
     moves = vault.transitions.where(F.col("transition_nr").isNotNull() & F.col("ts").isNotNull()).select(
         "document_id", "transition_nr", "ts"
-    ).distinct()
+    )
     per_nr = moves.groupBy("document_id", "transition_nr").agg(F.max("ts").alias("nr_max")).withColumn(
         "block", F.floor(F.col("transition_nr") / F.lit(block_size))
     )
@@ -127,10 +127,12 @@ def out_of_order_transitions(vault: Vault, block_size: int = 4096) -> DataFrame:
         "transition_nr",
         F.greatest("within_prev", "blocks_prev").alias("latest_earlier_ts"),
     )
+    # repeated rows collapse only after the filter, when few rows are left
     return (
         moves.join(prefix, ["document_id", "transition_nr"])
         .where(F.col("latest_earlier_ts") > F.col("ts"))
         .select("document_id", "transition_nr", "ts", "latest_earlier_ts")
+        .distinct()
     )
 
 
