@@ -51,6 +51,11 @@ def report_projection(spark: SparkSession, location: str, as_of=RUN_AS_OF, grace
     return corrections.overdue_rows(load_vault(spark, location), as_of=as_of, grace_days=grace_days)
 
 
+def distinct_report_rows(spark: SparkSession, location: str, as_of=RUN_AS_OF, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """The overdue report's joined rows with repeats removed, in no particular order."""
+    return corrections.overdue_unordered(load_vault(spark, location), as_of=as_of, grace_days=grace_days)
+
+
 def report_order(spark: SparkSession, location: str, as_of=RUN_AS_OF, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The overdue report with each row's position in the report order."""
     return corrections.overdue_with_position(load_vault(spark, location), as_of=as_of, grace_days=grace_days)

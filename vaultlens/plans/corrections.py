@@ -159,6 +159,8 @@ OVERDUE_CORRECTIONS_SQL = overdue_sql() + f"ORDER BY {_REPORT_ORDER}\n"
 
 REPORT_PROJECTION_SQL = overdue_sql(distinct=False)
 
+DISTINCT_REPORT_ROWS_SQL = overdue_sql()
+
 REPORT_ORDER_SQL = (
     f"SELECT *, CAST(row_number() OVER (ORDER BY {_REPORT_ORDER}) AS INTEGER) AS Position\n"
     f"FROM ({overdue_sql()}) report\n"
