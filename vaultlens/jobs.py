@@ -154,6 +154,11 @@ def outdated_drawings_by_project(spark: SparkSession, location: str, as_of=RUN_A
     return drawings.outdated_by_project(load_vault(spark, location), as_of=as_of)
 
 
+def outdated_drawings_by_designer(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Outdated-drawings totals per designer: what each designer has to bring up to date."""
+    return drawings.outdated_by_designer(load_vault(spark, location), as_of=as_of)
+
+
 def companions_without_drawing(spark: SparkSession, location: str) -> DataFrame:
     """Staged companions that get no drawing date, and why."""
     return drawings.companions_without_drawing(load_vault(spark, location))

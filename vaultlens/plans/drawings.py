@@ -253,6 +253,17 @@ def designation_summary(vault: Vault, key_length: int = DESIGNATION_LENGTH) -> D
     )
 
 
+def outdated_by_designer(vault: Vault, as_of=None, **params) -> DataFrame:
+    """Per designer as stored (all NULL designers together): distinct companion documents
+    to bring up to date, report rows, and the oldest drawing's age in days."""
+    report = outdated_unordered(vault, as_of, **params)
+    return report.groupBy("Designer").agg(
+        F.count_distinct("DocumentID").alias("documents"),
+        F.count(F.lit(1)).alias("report_rows"),
+        F.max("Delay").alias("max_delay"),
+    )
+
+
 def outdated_by_project(vault: Vault, as_of=None, **params) -> DataFrame:
     """Per project name: distinct documents, rows and the least and greatest delay."""
     report = outdated_unordered(vault, as_of, **params)
@@ -324,6 +335,12 @@ OUTDATED_DRAWINGS_BY_PROJECT_SQL = (
     + f"FROM ({_OUTDATED_SELECT}) report\nGROUP BY ProjName\n"
 )
 
+OUTDATED_DRAWINGS_BY_DESIGNER_SQL = (
+    _STAGING
+    + "SELECT Designer, count(DISTINCT DocumentID) AS documents, count(*) AS report_rows, max(Delay) AS max_delay\n"
+    + f"FROM ({_OUTDATED_SELECT}) report\nGROUP BY Designer\n"
+)
+
 DRAWING_LAG_DAYS_SQL = _STAGING + """SELECT document_id, folder_id, document_ts, drawing_ts,
        CAST(date_diff('day', CAST(drawing_ts AS DATE), CAST(document_ts AS DATE)) AS INTEGER) AS lag_days,
        coalesce(CAST(document_ts AS DATE) > CAST(drawing_ts AS DATE), true) AS stale
