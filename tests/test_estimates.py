@@ -45,3 +45,29 @@ def test_delay_quantiles_are_near_the_right_rank(spark, location, exact):
             target, slack = math.ceil(q * n), math.ceil(0.01 * n)
             ranks = [i + 1 for i, d in enumerate(delays) if d == value]
             assert ranks and any(abs(r - target) <= slack for r in ranks), (project, q, value)
+
+
+def test_dwell_quantiles_are_near_the_right_rank(spark, location):
+    from vaultlens.operators.folders import project_level, project_links
+    from vaultlens.plans.risk import workflow_stay_lengths
+    from vaultlens.sources.vault import load_vault
+
+    vault = load_vault(spark, location)
+    level = project_level(vault.folders, vault.folder_tree)
+    pairs = project_links(vault.doc_folders, vault.folder_tree, vault.folders, level).select(
+        "document_id", "project_id"
+    ).distinct()
+    stays = workflow_stay_lengths(vault, "2026-10-01 09:00:00").where("next_ts IS NOT NULL")
+    exact = defaultdict(list)
+    for r in stays.join(pairs, "document_id").select("project_id", "stay_days").collect():
+        exact[r.project_id].append(r.stay_days)
+    got = {r.project_id: r for r in jobs.workflow_dwell_by_project(spark, location).collect()}
+    assert set(got) == set(exact)
+    for project, days in exact.items():
+        days.sort()
+        n = len(days)
+        assert got[project].stays == n
+        for q, value in ((0.5, got[project].median_days), (0.9, got[project].p90_days)):
+            target, slack = math.ceil(q * n), math.ceil(0.01 * n)
+            ranks = [i + 1 for i, d in enumerate(days) if d == value]
+            assert ranks and any(abs(r - target) <= slack for r in ranks), (project, q, value)

@@ -21,6 +21,10 @@ REPORTS = (
     "status_counts_by_project",
     "out_of_order_transitions",
     "user_activity",
+    "workflow_stay_lengths",
+    "workflow_dwell_by_project",
+    "outdated_drawings_by_designer",
+    "overdue_changes",
 )
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, days_between
+from vaultlens.operators.folders import project_level, project_links
 from vaultlens.plans.corrections import correction_candidates
 from vaultlens.plans.vault_sql import AS_OF, age_days
-from vaultlens.settings import GRACE_DAYS
+from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 
 NUMERIC_FEATURES = ("log_step", "hour", "weekday", "prev_gap", "has_prev", "log_user_moves")
@@ -121,6 +122,35 @@ def workflow_stay_lengths(vault: Vault, as_of=None) -> DataFrame:
     )
 
 
+def workflow_dwell_by_project(vault: Vault, as_of=None, accuracy: int = 10000, anchor: str = PROJECTS_ANCHOR) -> DataFrame:
+    """Per project: finished workflow stays of the files linked to it, with the
+    approximate median and 90th percentile of their length in days.
+
+    A file linked to a project through several folders counts once. The quantiles are
+    mergeable sketches (rank error at most ``1/accuracy`` of the project's stays), so a
+    project holding most of the vault's files is summarised without gathering its stays
+    in one task.
+    """
+    stays = workflow_stay_lengths(vault, as_of).where(F.col("next_ts").isNotNull())
+    level = project_level(vault.folders, vault.folder_tree, anchor)
+    projects = project_links(vault.doc_folders, vault.folder_tree, vault.folders, level).select(
+        "document_id", "project_id", "project_name"
+    ).distinct()
+    q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
+    return (
+        stays.join(projects, "document_id")
+        .groupBy("project_id", "project_name")
+        .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
+        .select(
+            "project_id",
+            "project_name",
+            "stays",
+            F.col("q")[0].cast("int").alias("median_days"),
+            F.col("q")[1].cast("int").alias("p90_days"),
+        )
+    )
+
+
 WORKFLOW_STAY_LENGTHS_SQL = f"""WITH steps AS (
     SELECT document_id, transition_nr, min(ts) AS ts
     FROM v_transitions
