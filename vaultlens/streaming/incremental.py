@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,7 +40,8 @@ def read_latest_version(spark: SparkSession, path: str, schema: StructType, befo
     """
     try:
         versions = spark.read.parquet(path).select(VERSION).distinct()
-    except Exception:  # no version committed yet
+    except AnalysisException:
+        # nothing committed yet: the folder does not exist or holds no version
         return spark.createDataFrame([], schema)
     if before is not None:
         versions = versions.where(F.col(VERSION) < before)
