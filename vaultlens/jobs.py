@@ -16,7 +16,7 @@ from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
 from vaultlens.sources import sinks
 from vaultlens.sources.vault import load_vault, stream_table
-from vaultlens.sources.workspace import work_path
+from vaultlens.sources.workspace import materialize, work_path
 from vaultlens.streaming import incremental
 
 # Run dates of the weekly comparison and history jobs.
@@ -123,8 +123,6 @@ def workflow_dwell_by_project(spark: SparkSession, location: str, as_of=RUN_AS_O
 def staged_candidates(spark: SparkSession, location: str) -> DataFrame:
     """The outdated-drawings staging rows before drawing dates are filled, checked against
     the staging widths (the job fails on any violation)."""
-    from vaultlens.sources.workspace import materialize
-
     return materialize(drawings.staged_candidates(load_vault(spark, location)))
 
 

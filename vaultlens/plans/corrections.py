@@ -18,13 +18,6 @@ from vaultlens.operators.folders import ancestor_at_level, in_folders, project_l
 from vaultlens.operators.history import latest_transitions
 from vaultlens.operators.lookups import in_status, with_attribute
 from vaultlens.operators.ordering import with_position
-from vaultlens.settings import (
-    CORRECTION_EXCLUSIONS,
-    CORRECTION_STATUS,
-    DESIGNER_ATTRIBUTE,
-    GRACE_DAYS,
-    PROJECTS_ANCHOR,
-)
 from vaultlens.plans.vault_sql import (
     AS_OF_DAY,
     CORRECTION_CANDIDATES_CTE,
@@ -35,6 +28,13 @@ from vaultlens.plans.vault_sql import (
     age_days,
     with_ctes,
 )
+from vaultlens.settings import (
+    CORRECTION_EXCLUSIONS,
+    CORRECTION_STATUS,
+    DESIGNER_ATTRIBUTE,
+    GRACE_DAYS,
+    PROJECTS_ANCHOR,
+)
 from vaultlens.sources.vault import Vault
 
 OVERDUE_COLUMNS = ("FileName", "Date", "Delay", "DocID", "Designer", "FolderID", "ProjID", "ProjName")

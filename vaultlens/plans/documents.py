@@ -11,6 +11,13 @@ from vaultlens.operators.filters import exclude_names, live, match_template
 from vaultlens.operators.folders import anchor_folder_id, in_folders, project_level, project_links
 from vaultlens.operators.lookups import attribute_id, attribute_values, matching_statuses
 from vaultlens.operators.staging import violations
+from vaultlens.plans.vault_sql import (
+    DESIGNER_CTE,
+    PROJECT_LEVEL_CTE,
+    PROJECT_LINKS_CTE,
+    attribute_cte,
+    with_ctes,
+)
 from vaultlens.settings import (
     CHECKER_ATTRIBUTE,
     COMPANION_TEMPLATE,
@@ -21,13 +28,6 @@ from vaultlens.settings import (
     STAGING_WIDTHS,
     TITLE_ATTRIBUTE,
 )
-from vaultlens.plans.vault_sql import (
-    DESIGNER_CTE,
-    PROJECT_LEVEL_CTE,
-    PROJECT_LINKS_CTE,
-    attribute_cte,
-    with_ctes,
-)
 from vaultlens.sources.vault import Vault
 
 

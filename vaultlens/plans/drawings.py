@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from vaultlens.functions.dates import as_of_column, days_between
 from vaultlens.functions.designations import designation_key, related_pattern
@@ -25,16 +25,6 @@ from vaultlens.operators.history import with_known_author, with_last_revision
 from vaultlens.operators.lookups import fill_from, newest_related, with_attribute
 from vaultlens.operators.ordering import with_position
 from vaultlens.operators.staging import stage
-from vaultlens.settings import (
-    COMPANION_EXCLUSIONS,
-    COMPANION_TEMPLATE,
-    DESIGNATION_LENGTH,
-    DESIGNER_ATTRIBUTE,
-    DRAWING_SUFFIX,
-    DRAWING_SUFFIX_REGEX,
-    PROJECTS_ANCHOR,
-    STAGING_WIDTHS,
-)
 from vaultlens.plans.vault_sql import (
     COMPANION_DRAWINGS_CTE,
     COMPANIONS_CTE,
@@ -45,6 +35,16 @@ from vaultlens.plans.vault_sql import (
     age_days,
     with_ctes,
 )
+from vaultlens.settings import (
+    COMPANION_EXCLUSIONS,
+    COMPANION_TEMPLATE,
+    DESIGNATION_LENGTH,
+    DESIGNER_ATTRIBUTE,
+    DRAWING_SUFFIX,
+    DRAWING_SUFFIX_REGEX,
+    PROJECTS_ANCHOR,
+    STAGING_WIDTHS,
+)
 from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
 
