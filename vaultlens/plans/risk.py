@@ -32,17 +32,17 @@ from vaultlens.plans.vault_sql import AS_OF, age_days
 from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 
-NUMERIC_FEATURES = ("log_step", "hour", "weekday", "prev_gap", "has_prev", "log_user_moves")
+# Features known when a stay begins: how far along its workflow the file is, when the move
+# happened, and how long the previous stay lasted.
+NUMERIC_FEATURES = ("log_step", "hour", "weekday", "prev_gap", "has_prev")
 CATEGORICAL_FEATURES = ("extension",)
 
 
 def _steps(vault: Vault) -> DataFrame:
     """One row per document and transition number: the first time the document reached
-    that number, and who moved it then."""
+    that number."""
     moves = vault.transitions.where(F.col("transition_nr").isNotNull() & F.col("ts").isNotNull())
-    return moves.groupBy("document_id", "transition_nr").agg(
-        F.min("ts").alias("ts"), F.min_by("user_id", "ts").alias("user_id")
-    )
+    return moves.groupBy("document_id", "transition_nr").agg(F.min("ts").alias("ts"))
 
 
 def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -64,9 +64,6 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
         (F.col("transition_nr") + 1).alias("transition_nr"),
         F.col("ts").alias("prev_ts"),
     )
-    user_moves = steps.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_moves")
-    )
     last_steps = steps.groupBy("document_id").agg(F.max("transition_nr").alias("last_nr"))
     docs = vault.documents.select(
         "document_id",
@@ -75,7 +72,6 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
     stays = (
         steps.join(nxt, ["document_id", "transition_nr"], "left")
         .join(prev, ["document_id", "transition_nr"], "left")
-        .join(user_moves, "user_id", "left")
         .join(last_steps, "document_id")
         .join(docs, "document_id", "left")
     )
@@ -95,7 +91,6 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
         F.dayofweek("ts").cast("double").alias("weekday"),
         F.coalesce(days_between("prev_ts", "ts"), F.lit(0)).cast("double").alias("prev_gap"),
         F.col("prev_ts").isNotNull().cast("double").alias("has_prev"),
-        F.log1p(F.coalesce("user_moves", F.lit(0)).cast("double")).alias("log_user_moves"),
         F.when(F.col("extension") == "", F.lit(None)).otherwise(F.col("extension")).alias("extension"),
     )
 
