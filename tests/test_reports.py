@@ -137,3 +137,19 @@ def test_drawing_dates_merge_keeps_every_staged_row(vault):
 def test_companions_without_drawing_reasons(vault):
     reasons = {(r.document_id, r.reason) for r in drawings.companions_without_drawing(vault).collect()}
     assert reasons == {(230, "no drawing"), (240, "undated drawing")}
+
+
+def test_repeated_history_rows_change_nothing_on_an_extract(spark, data_dir):
+    import os
+
+    from vaultlens.sources.vault import load_vault
+
+    vault = load_vault(spark, os.path.join(data_dir, "sf0.001"))
+    doubled = vault.replace(
+        transitions=vault.transitions.unionByName(vault.transitions),
+        user_revs=vault.user_revs.unionByName(vault.user_revs),
+        revisions=vault.revisions.unionByName(vault.revisions),
+        variable_values=vault.variable_values.unionByName(vault.variable_values),
+    )
+    for report in (corrections.overdue_corrections, drawings.outdated_drawings):
+        assert rows(report(doubled, as_of=AS_OF)) == rows(report(vault, as_of=AS_OF))
