@@ -44,3 +44,12 @@ def test_timestamps_keep_wall_clock_time(spark, tmp_path):
     assert moves.schema["ts"].dataType.simpleString() == "timestamp_ntz"
     times = {r.ts for r in moves.collect()}
     assert dt.datetime(2026, 9, 29, 23, 59) in times
+
+
+def test_cluster_settings_scale_with_the_input():
+    from vaultlens.settings import cluster_conf
+
+    small, large = cluster_conf(1 << 30), cluster_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 * 4 * 3
+    assert large["spark.sql.adaptive.enabled"] == "true"

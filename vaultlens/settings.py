@@ -48,3 +48,24 @@ STAGING_WIDTHS = {
     "designer": 100,
     "drawing_pattern": 255,
 }
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20, broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Spark settings for running the jobs over a vault of about ``input_bytes`` on disk.
+
+    Adaptive execution re-plans joins from measured sizes, coalesces small shuffle
+    partitions to about ``partition_bytes`` and splits skewed ones. The initial number of
+    shuffle partitions is sized for the decoded history (about three times its size on
+    disk), so no shuffle partition has to spill heavily before it is coalesced. Sides
+    measured under ``broadcast_bytes`` (folders, statuses, the project level) are broadcast.
+    """
+    partitions = max(200, -(-input_bytes * 3 // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
