@@ -49,7 +49,8 @@ def test_timestamps_keep_wall_clock_time(spark, tmp_path):
 def test_cluster_settings_scale_with_the_input():
     from vaultlens.settings import cluster_conf
 
-    small, large = cluster_conf(1 << 30), cluster_conf(100 << 40)
+    small, medium, large = cluster_conf(1 << 30), cluster_conf(10 << 40), cluster_conf(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 * 4 * 3
+    assert medium["spark.sql.shuffle.partitions"] == str(10 * 1024 * 4)
+    assert large["spark.sql.shuffle.partitions"] == "100000"
     assert large["spark.sql.adaptive.enabled"] == "true"
