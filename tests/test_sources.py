@@ -54,3 +54,17 @@ def test_cluster_settings_scale_with_the_input():
     assert medium["spark.sql.shuffle.partitions"] == str(10 * 1024 * 4)
     assert large["spark.sql.shuffle.partitions"] == "100000"
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_reports_over_catalog_tables(spark):
+    from vaultlens.plans import corrections
+    from vaultlens.sources.vault import load_catalog_vault
+
+    for name, df in gv.frames(spark).items():
+        df.createOrReplaceTempView(name)
+    try:
+        report = corrections.overdue_corrections(load_catalog_vault(spark), as_of="2026-10-01 09:00:00")
+        assert [tuple(r) for r in report.collect()] == gv.OVERDUE
+    finally:
+        for name in gv.ROWS:
+            spark.catalog.dropTempView(name)
