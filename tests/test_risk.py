@@ -44,3 +44,11 @@ def test_scored_files_are_in_correction_and_not_yet_overdue(vault):
     scored_docs = {r.document_id for r in scored}
     assert scored_docs <= candidates
     assert not scored_docs & overdue_docs
+
+
+def test_expected_overdue_per_project(spark, vault):
+    per_project = risk.overdue_risk_by_project(vault, AS_OF).collect()
+    assert per_project
+    for r in per_project:
+        assert 0 <= r.expected_overdue <= r.files
+        assert 0 <= r.at_risk <= r.files

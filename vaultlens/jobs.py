@@ -107,6 +107,11 @@ def overdue_risk_model(spark: SparkSession, location: str, as_of=RUN_AS_OF, grac
     return risk.overdue_risk(load_vault(spark, location), as_of=as_of, grace_days=grace_days)
 
 
+def overdue_risk_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per project: files in correction not yet overdue and how many are expected to be."""
+    return risk.overdue_risk_by_project(load_vault(spark, location), as_of=as_of, grace_days=grace_days)
+
+
 def workflow_stay_lengths(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Days each file stayed at each workflow move before reaching the next number."""
     return risk.workflow_stay_lengths(load_vault(spark, location), as_of=as_of)

@@ -218,3 +218,25 @@ def overdue_risk(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, **param
         probability.alias("overdue_probability"),
         (probability >= 0.5).alias("at_risk"),
     )
+
+
+def overdue_risk_by_project(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, anchor: str = PROJECTS_ANCHOR) -> DataFrame:
+    """Per project: the scored files (in correction, not yet overdue) linked to it, the
+    expected number of them that become overdue (the sum of their probabilities) and how
+    many are at risk. A file linked to a project through several folders counts once."""
+    scored = overdue_risk(vault, as_of, grace_days).groupBy("document_id").agg(
+        F.max("overdue_probability").alias("p"), F.max(F.col("at_risk").cast("int")).alias("at_risk")
+    )
+    level = project_level(vault.folders, vault.folder_tree, anchor)
+    projects = project_links(vault.doc_folders, vault.folder_tree, vault.folders, level).select(
+        "document_id", "project_id", "project_name"
+    ).distinct()
+    return (
+        scored.join(projects, "document_id")
+        .groupBy("project_id", "project_name")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("p").alias("expected_overdue"),
+            F.sum("at_risk").cast("long").alias("at_risk"),
+        )
+    )
