@@ -1,4 +1,7 @@
-"""Column helpers: calendar days, labels, the delay formula and name matching."""
+"""Column helpers: calendar days, labels, the delay formula and name matching.
+
+All file and attribute names below are made up for the tests.
+"""
 
 from __future__ import annotations
 

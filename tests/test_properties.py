@@ -18,7 +18,7 @@ from vaultlens.sources.vault import SCHEMAS
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
-# made-up designations: two real ones, a lower-case one and one with a Latin T
+# made-up designations: two well-formed ones, a lower-case one and one with a Latin T
 PREFIXES = ["ИГТ.100000.001.01.001", "ИГТ.200000.002.02.002", "игт.100000.001.01.001", "ИГT.100000.001.01.001"]
 SUFFIXES = ["СБ.slddrw", "сб лист2.SLDDRW", "СБ^копия.slddrw", "СБ.slddrw\n", "СБ.slddrw ", "И1.docx", "СБ.sldasm", "C Б.slddrw"]
 DAYS = st.one_of(st.none(), st.integers(0, 60).map(lambda d: dt.datetime(2026, 9, 1) + dt.timedelta(days=d, hours=d % 24)))
