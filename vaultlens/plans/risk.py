@@ -31,6 +31,7 @@ from vaultlens.plans.corrections import correction_candidates
 from vaultlens.plans.vault_sql import AS_OF, age_days
 from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
+from vaultlens.sources.workspace import materialize
 
 # Features known when a stay begins: how far along its workflow the file is, when the move
 # happened, and how long the previous stay lasted.
@@ -185,9 +186,19 @@ class RiskModel:
     training_rows: int
 
 
-def fit_risk_model(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> RiskModel:
-    """Fit the model on the stays of the training documents; score the held-out ones."""
-    examples = held_out(stay_examples(vault, as_of, grace_days).where(F.col("overdue").isNotNull()))
+def fit_risk_model(
+    vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, stays: DataFrame | None = None
+) -> RiskModel:
+    """Fit the model on the stays of the training documents; score the held-out ones.
+
+    ``stays`` are the rows of :func:`stay_examples` when the caller already has them.
+    Otherwise they are computed and written to the checkpoint folder once, so the
+    training passes, the held-out scoring and a lost executor all read the written copy
+    instead of recomputing the joins.
+    """
+    if stays is None:
+        stays = materialize(stay_examples(vault, as_of, grace_days))
+    examples = held_out(stays.where(F.col("overdue").isNotNull()))
     labelled = examples.withColumn("label", F.col("overdue").cast("double"))
     train = labelled.where(~F.col("held_out"))
     test = labelled.where(F.col("held_out"))
@@ -204,9 +215,10 @@ def overdue_risk(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, **param
     Columns: ``document_id, filename, last_ts, age_days, overdue_probability, at_risk``
     (``at_risk`` when the probability is at least one half).
     """
-    fitted = fit_risk_model(vault, as_of, grace_days)
+    stays = materialize(stay_examples(vault, as_of, grace_days))
+    fitted = fit_risk_model(vault, as_of, grace_days, stays=stays)
     now = as_of_column(as_of)
-    open_stays = stay_examples(vault, as_of, grace_days).where(F.col("is_latest") & F.col("overdue").isNull())
+    open_stays = stays.where(F.col("is_latest") & F.col("overdue").isNull())
     candidates = correction_candidates(vault, **params)
     scored = fitted.model.transform(open_stays.join(candidates, "document_id"))
     probability = vector_to_array("probability")[1]
