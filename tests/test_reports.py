@@ -153,3 +153,14 @@ def test_repeated_history_rows_change_nothing_on_an_extract(spark, data_dir):
     )
     for report in (corrections.overdue_corrections, drawings.outdated_drawings):
         assert rows(report(doubled, as_of=AS_OF)) == rows(report(vault, as_of=AS_OF))
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, vault):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert rows(corrections.overdue_corrections(vault, as_of=AS_OF)) == gv.OVERDUE
+            assert rows(drawings.outdated_drawings(vault, as_of=AS_OF)) == gv.OUTDATED
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
