@@ -76,6 +76,11 @@ def overdue_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> D
     return backlog.overdue_by_project(load_vault(spark, location), as_of=as_of)
 
 
+def overdue_by_status(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Overdue totals per workflow status of the overdue files."""
+    return backlog.overdue_by_status(load_vault(spark, location), as_of=as_of)
+
+
 def overdue_by_designer(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Overdue totals per designer."""
     return backlog.overdue_by_designer(load_vault(spark, location), as_of=as_of)
@@ -167,6 +172,11 @@ def outdated_drawings_by_designer(spark: SparkSession, location: str, as_of=RUN_
     return drawings.outdated_by_designer(load_vault(spark, location), as_of=as_of)
 
 
+def drawings_ahead_of_companions(spark: SparkSession, location: str, min_days: int = 0) -> DataFrame:
+    """Staged companions whose newest drawing was revised on a later day than they were."""
+    return drawings.drawings_ahead_of_companions(load_vault(spark, location), min_days=min_days)
+
+
 def companions_without_drawing(spark: SparkSession, location: str) -> DataFrame:
     """Staged companions that get no drawing date, and why."""
     return drawings.companions_without_drawing(load_vault(spark, location))

@@ -28,6 +28,24 @@ def overdue_by_project(vault: Vault, **params) -> DataFrame:
     )
 
 
+def overdue_by_status(vault: Vault, **params) -> DataFrame:
+    """Per workflow status of the overdue files: distinct documents, report rows and the
+    greatest delay, to show which correction stage holds the backlog."""
+    report = overdue_unordered(vault, **params)
+    status = vault.documents.select(F.col("document_id").alias("DocID"), "status_id").join(
+        vault.statuses.select("status_id", F.col("name").alias("status_name")), "status_id"
+    )
+    return (
+        report.join(status, "DocID")
+        .groupBy("status_id", "status_name")
+        .agg(
+            F.count_distinct("DocID").alias("documents"),
+            F.count(F.lit(1)).alias("report_rows"),
+            F.max("Delay").alias("max_delay"),
+        )
+    )
+
+
 def overdue_by_designer(vault: Vault, **params) -> DataFrame:
     """Per designer as stored (all NULL designers together): distinct documents and the
     greatest delay."""
@@ -186,6 +204,14 @@ FROM {_REPORT}
 GROUP BY ProjID, ProjName
 """
 
+OVERDUE_BY_STATUS_SQL = f"""SELECT s.status_id, s.name AS status_name, count(DISTINCT r.DocID) AS documents,
+       count(*) AS report_rows, max(r.Delay) AS max_delay
+FROM {_REPORT.replace(') report', ') r')}
+JOIN v_documents d ON d.document_id = r.DocID
+JOIN v_statuses s ON s.status_id = d.status_id
+GROUP BY s.status_id, s.name
+"""
+
 OVERDUE_BY_DESIGNER_SQL = f"""SELECT Designer, count(DISTINCT DocID) AS documents, max(Delay) AS max_delay
 FROM {_REPORT}
 GROUP BY Designer

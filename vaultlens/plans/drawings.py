@@ -148,6 +148,18 @@ def outdated_unordered(vault: Vault, as_of=None, **params) -> DataFrame:
     )
 
 
+def drawings_ahead_of_companions(vault: Vault, min_days: int = 0, **params) -> DataFrame:
+    """Staged companions whose newest drawing was revised more than ``min_days`` calendar
+    days after the companion itself: drawings changed since the document was last
+    revised, the reverse of the outdated test. ``lead_days`` is that difference."""
+    filled = filled_candidates(vault, **params)
+    lead = days_between("document_ts", "drawing_ts")
+    return filled.where(lead > min_days).select(
+        "document_id", "folder_id", "filename", "project_name", "document_ts", "drawing_ts",
+        lead.cast("int").alias("lead_days"),
+    )
+
+
 def report_order() -> list[Column]:
     """Delay, then document and folder ids: a total order."""
     return [F.col("Delay").asc(), F.col("DocumentID").asc(), F.col("ProjectID").asc()]
@@ -341,6 +353,12 @@ OUTDATED_DRAWINGS_BY_DESIGNER_SQL = (
     + f"FROM ({_OUTDATED_SELECT}) report\nGROUP BY Designer\n"
 )
 
+DRAWINGS_AHEAD_OF_COMPANIONS_SQL = _STAGING + """SELECT document_id, folder_id, filename, project_name, document_ts, drawing_ts,
+       CAST(date_diff('day', CAST(document_ts AS DATE), CAST(drawing_ts AS DATE)) AS INTEGER) AS lead_days
+FROM filled
+WHERE date_diff('day', CAST(document_ts AS DATE), CAST(drawing_ts AS DATE)) > 0
+"""
+
 DRAWING_LAG_DAYS_SQL = _STAGING + """SELECT document_id, folder_id, document_ts, drawing_ts,
        CAST(date_diff('day', CAST(drawing_ts AS DATE), CAST(document_ts AS DATE)) AS INTEGER) AS lag_days,
        coalesce(CAST(document_ts AS DATE) > CAST(drawing_ts AS DATE), true) AS stale
