@@ -71,3 +71,26 @@ def test_dwell_quantiles_are_near_the_right_rank(spark, location):
             target, slack = math.ceil(q * n), math.ceil(0.01 * n)
             ranks = [i + 1 for i, d in enumerate(days) if d == value]
             assert ranks and any(abs(r - target) <= slack for r in ranks), (project, q, value)
+
+
+def test_designer_turnaround_quantiles(spark, location):
+    from vaultlens.plans.documents import document_attribute
+    from vaultlens.plans.risk import workflow_stay_lengths
+    from vaultlens.sources.vault import load_vault
+
+    vault = load_vault(spark, location)
+    owners = document_attribute(vault).join(vault.documents.where("deleted = 0").select("document_id"), "document_id")
+    stays = workflow_stay_lengths(vault, "2026-10-01 09:00:00").where("next_ts IS NOT NULL")
+    exact = defaultdict(list)
+    for r in stays.join(owners.where("designer IS NOT NULL"), "document_id").select("designer", "stay_days").collect():
+        exact[r.designer].append(r.stay_days)
+    got = {r.designer: r for r in jobs.designer_turnaround(spark, location).collect()}
+    assert set(got) == set(exact)
+    for designer, days in exact.items():
+        days.sort()
+        n = len(days)
+        assert got[designer].stays == n
+        for q, value in ((0.5, got[designer].median_days), (0.9, got[designer].p90_days)):
+            target, slack = math.ceil(q * n), math.ceil(0.01 * n)
+            ranks = [i + 1 for i, d in enumerate(days) if d == value]
+            assert ranks and any(abs(r - target) <= slack for r in ranks), (designer, q, value)

@@ -23,6 +23,7 @@ REPORTS = (
     "user_activity",
     "workflow_stay_lengths",
     "workflow_dwell_by_project",
+    "designer_turnaround",
     "outdated_drawings_by_designer",
     "overdue_changes",
 )

@@ -122,6 +122,11 @@ def workflow_stay_lengths(spark: SparkSession, location: str, as_of=RUN_AS_OF) -
     return risk.workflow_stay_lengths(load_vault(spark, location), as_of=as_of)
 
 
+def designer_turnaround(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile of finished workflow stays per designer."""
+    return risk.designer_turnaround(load_vault(spark, location), as_of=as_of)
+
+
 def workflow_dwell_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of finished workflow stays per project."""
     return risk.workflow_dwell_by_project(load_vault(spark, location), as_of=as_of)

@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, days_between
+from vaultlens.operators.filters import live
 from vaultlens.operators.folders import project_level, project_links
+from vaultlens.operators.lookups import attribute_values
 from vaultlens.plans.corrections import correction_candidates
 from vaultlens.plans.vault_sql import AS_OF, age_days
-from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
+from vaultlens.settings import DESIGNER_ATTRIBUTE, GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
 
@@ -147,6 +149,29 @@ def workflow_dwell_by_project(vault: Vault, as_of=None, accuracy: int = 10000, a
     )
 
 
+def designer_turnaround(vault: Vault, as_of=None, accuracy: int = 10000, attribute: str = DESIGNER_ATTRIBUTE) -> DataFrame:
+    """Per designer (as stored): finished workflow stays of their live files, with the
+    approximate median and 90th percentile of the stay in days. Files without a designer
+    are left out. The quantiles are mergeable sketches, so a designer owning a large
+    share of the files is summarised without gathering their stays in one task."""
+    stays = workflow_stay_lengths(vault, as_of).where(F.col("next_ts").isNotNull())
+    owners = live(vault.documents).select("document_id").join(
+        attribute_values(vault.variable_values, vault.variables, attribute, "designer"), "document_id"
+    )
+    q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
+    return (
+        stays.join(owners, "document_id")
+        .groupBy("designer")
+        .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
+        .select(
+            "designer",
+            "stays",
+            F.col("q")[0].cast("int").alias("median_days"),
+            F.col("q")[1].cast("int").alias("p90_days"),
+        )
+    )
+
+
 WORKFLOW_STAY_LENGTHS_SQL = f"""WITH steps AS (
     SELECT document_id, transition_nr, min(ts) AS ts
     FROM v_transitions
