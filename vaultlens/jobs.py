@@ -449,6 +449,17 @@ def overdue_history_append(
     return sinks.read_history(spark, output, schema)
 
 
+def project_backlog_trend(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    run_dates=(PREVIOUS_RUN_AS_OF, RUN_AS_OF),
+) -> DataFrame:
+    """Overdue totals per project for every run date in the dated report history, after
+    upserting the reports of ``run_dates`` into it."""
+    return backlog.backlog_trend(overdue_history_append(spark, location, output, run_dates))
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vaultlens.functions.dates import as_of_column, date_label, days_between, delay
 from vaultlens.operators.filters import live
 from vaultlens.operators.lookups import attribute_values, in_status
-from vaultlens.plans.corrections import correction_moves, overdue_sql, overdue_unordered
+from vaultlens.plans.corrections import OVERDUE_HISTORY_SQL, correction_moves, overdue_sql, overdue_unordered
 from vaultlens.plans.vault_sql import DESIGNER_CTE, with_ctes
 from vaultlens.settings import DESIGNER_ATTRIBUTE, GRACE_DAYS
 from vaultlens.sources.vault import Vault
@@ -46,6 +46,16 @@ def overdue_by_status(vault: Vault, **params) -> DataFrame:
     )
 
 
+def backlog_trend(history: DataFrame) -> DataFrame:
+    """Per run date and project of a dated report history: distinct overdue documents,
+    report rows and the greatest delay."""
+    return history.groupBy("run_date", "ProjID", "ProjName").agg(
+        F.count_distinct("DocID").alias("documents"),
+        F.count(F.lit(1)).alias("report_rows"),
+        F.max("Delay").alias("max_delay"),
+    )
+
+
 def overdue_by_designer(vault: Vault, **params) -> DataFrame:
     """Per designer as stored (all NULL designers together): distinct documents and the
     greatest delay."""
@@ -212,6 +222,12 @@ JOIN v_statuses s ON s.status_id = d.status_id
 GROUP BY s.status_id, s.name
 """
 
+PROJECT_BACKLOG_TREND_SQL = f"""SELECT run_date, ProjID, ProjName, count(DISTINCT DocID) AS documents,
+       count(*) AS report_rows, max(Delay) AS max_delay
+FROM ({OVERDUE_HISTORY_SQL}) history
+GROUP BY run_date, ProjID, ProjName
+"""
+
 OVERDUE_BY_DESIGNER_SQL = f"""SELECT Designer, count(DISTINCT DocID) AS documents, max(Delay) AS max_delay
 FROM {_REPORT}
 GROUP BY Designer
