@@ -461,6 +461,9 @@ def project_backlog_trend(
 
 
 # --- streams ---------------------------------------------------------------------------
+# Each run processes every file that arrived since the last one. ``files_per_batch``
+# bounds a micro-batch; the state table is rewritten once per batch, so the default takes
+# all new files in one batch.
 
 
 def _stream_dirs(spark: SparkSession, location: str, name: str) -> tuple[str, str]:
@@ -468,28 +471,28 @@ def _stream_dirs(spark: SparkSession, location: str, name: str) -> tuple[str, st
     return f"{base}/state", f"{base}/checkpoint"
 
 
-def latest_transition_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def latest_transition_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest moves per document, kept from workflow moves arriving as a stream."""
     state, checkpoint = _stream_dirs(spark, location, "latest_transition")
     moves = stream_table(spark, location, "v_transitions", files_per_batch)
     return incremental.maintain_latest_transitions(moves, state, checkpoint)
 
 
-def last_revision_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def last_revision_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest revision date and count per document, kept from a stream of revisions."""
     state, checkpoint = _stream_dirs(spark, location, "last_revision")
     revs = stream_table(spark, location, "v_user_revs", files_per_batch)
     return incremental.maintain_last_revisions(revs, state, checkpoint)
 
 
-def overdue_corrections_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int = 1) -> DataFrame:
+def overdue_corrections_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int | None = None) -> DataFrame:
     """The overdue report over the latest-move state kept from a stream of moves."""
     latest = latest_transition_stream(spark, location, files_per_batch)
     vault = load_vault(spark, location).replace(transitions=latest)
     return corrections.overdue_corrections(vault, as_of=as_of)
 
 
-def outdated_drawings_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int = 1) -> DataFrame:
+def outdated_drawings_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int | None = None) -> DataFrame:
     """The outdated-drawings report over the last-revision state kept from a stream of
     dated revisions."""
     last = last_revision_stream(spark, location, files_per_batch)
