@@ -49,7 +49,7 @@ def test_delay_quantiles_are_near_the_right_rank(spark, location, exact):
 
 def test_dwell_quantiles_are_near_the_right_rank(spark, location):
     from vaultlens.operators.folders import project_level, project_links
-    from vaultlens.plans.risk import workflow_stay_lengths
+    from vaultlens.plans.stays import workflow_stay_lengths
     from vaultlens.sources.vault import load_vault
 
     vault = load_vault(spark, location)
@@ -75,7 +75,7 @@ def test_dwell_quantiles_are_near_the_right_rank(spark, location):
 
 def test_designer_turnaround_quantiles(spark, location):
     from vaultlens.plans.documents import document_attribute
-    from vaultlens.plans.risk import workflow_stay_lengths
+    from vaultlens.plans.stays import workflow_stay_lengths
     from vaultlens.sources.vault import load_vault
 
     vault = load_vault(spark, location)

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy, history, quality, risk
+from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy, history, quality, risk, stays
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
 from vaultlens.sources import sinks
 from vaultlens.sources.vault import load_vault, stream_table
@@ -119,17 +119,17 @@ def overdue_risk_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF,
 
 def workflow_stay_lengths(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Days each file stayed at each workflow move before reaching the next number."""
-    return risk.workflow_stay_lengths(load_vault(spark, location), as_of=as_of)
+    return stays.workflow_stay_lengths(load_vault(spark, location), as_of=as_of)
 
 
 def designer_turnaround(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of finished workflow stays per designer."""
-    return risk.designer_turnaround(load_vault(spark, location), as_of=as_of)
+    return stays.designer_turnaround(load_vault(spark, location), as_of=as_of)
 
 
 def workflow_dwell_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of finished workflow stays per project."""
-    return risk.workflow_dwell_by_project(load_vault(spark, location), as_of=as_of)
+    return stays.workflow_dwell_by_project(load_vault(spark, location), as_of=as_of)
 
 
 # --- outdated-drawings details and summaries ------------------------------------------

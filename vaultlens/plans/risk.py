@@ -26,12 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, days_between
-from vaultlens.operators.filters import live
 from vaultlens.operators.folders import project_level, project_links
-from vaultlens.operators.lookups import attribute_values
 from vaultlens.plans.corrections import correction_candidates
-from vaultlens.plans.vault_sql import AS_OF, age_days
-from vaultlens.settings import DESIGNER_ATTRIBUTE, GRACE_DAYS, PROJECTS_ANCHOR
+from vaultlens.plans.stays import workflow_steps
+from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
 
@@ -41,13 +39,6 @@ NUMERIC_FEATURES = ("log_step", "hour", "weekday", "prev_gap", "has_prev")
 CATEGORICAL_FEATURES = ("extension",)
 
 
-def _steps(vault: Vault) -> DataFrame:
-    """One row per document and transition number: the first time the document reached
-    that number."""
-    moves = vault.transitions.where(F.col("transition_nr").isNotNull() & F.col("ts").isNotNull())
-    return moves.groupBy("document_id", "transition_nr").agg(F.min("ts").alias("ts"))
-
-
 def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Every stay at a move with its features and, where known, its outcome.
 
@@ -56,7 +47,7 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
     ``is_latest`` marks the stays at each document's highest transition number.
     """
     now = as_of_column(as_of)
-    steps = _steps(vault)
+    steps = workflow_steps(vault)
     nxt = steps.select(
         "document_id",
         (F.col("transition_nr") - 1).alias("transition_nr"),
@@ -98,94 +89,6 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
     )
 
 
-def workflow_stay_lengths(vault: Vault, as_of=None) -> DataFrame:
-    """How long each file stayed at each workflow move: one row per document and
-    transition number, with the first time it reached that number, the first time it
-    reached the next one (NULL while the stay is open at the run time) and the stay in
-    calendar days (open stays are aged to the run time)."""
-    now = as_of_column(as_of)
-    steps = _steps(vault).select("document_id", "transition_nr", "ts")
-    nxt = steps.select(
-        "document_id", (F.col("transition_nr") - 1).alias("transition_nr"), F.col("ts").alias("next_ts")
-    )
-    stays = steps.join(nxt, ["document_id", "transition_nr"], "left").withColumn(
-        "next_ts", F.when(F.col("next_ts") <= now, F.col("next_ts"))
-    )
-    return stays.select(
-        "document_id",
-        "transition_nr",
-        "ts",
-        "next_ts",
-        F.coalesce(days_between("ts", "next_ts"), days_between("ts", now)).cast("int").alias("stay_days"),
-    )
-
-
-def workflow_dwell_by_project(vault: Vault, as_of=None, accuracy: int = 10000, anchor: str = PROJECTS_ANCHOR) -> DataFrame:
-    """Per project: finished workflow stays of the files linked to it, with the
-    approximate median and 90th percentile of their length in days.
-
-    A file linked to a project through several folders counts once. The quantiles are
-    mergeable sketches (rank error at most ``1/accuracy`` of the project's stays), so a
-    project holding most of the vault's files is summarised without gathering its stays
-    in one task.
-    """
-    stays = workflow_stay_lengths(vault, as_of).where(F.col("next_ts").isNotNull())
-    level = project_level(vault.folders, vault.folder_tree, anchor)
-    projects = project_links(vault.doc_folders, vault.folder_tree, vault.folders, level).select(
-        "document_id", "project_id", "project_name"
-    ).distinct()
-    q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
-    return (
-        stays.join(projects, "document_id")
-        .groupBy("project_id", "project_name")
-        .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
-        .select(
-            "project_id",
-            "project_name",
-            "stays",
-            F.col("q")[0].cast("int").alias("median_days"),
-            F.col("q")[1].cast("int").alias("p90_days"),
-        )
-    )
-
-
-def designer_turnaround(vault: Vault, as_of=None, accuracy: int = 10000, attribute: str = DESIGNER_ATTRIBUTE) -> DataFrame:
-    """Per designer (as stored): finished workflow stays of their live files, with the
-    approximate median and 90th percentile of the stay in days. Files without a designer
-    are left out. The quantiles are mergeable sketches, so a designer owning a large
-    share of the files is summarised without gathering their stays in one task."""
-    stays = workflow_stay_lengths(vault, as_of).where(F.col("next_ts").isNotNull())
-    owners = live(vault.documents).select("document_id").join(
-        attribute_values(vault.variable_values, vault.variables, attribute, "designer"), "document_id"
-    )
-    q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
-    return (
-        stays.join(owners, "document_id")
-        .groupBy("designer")
-        .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
-        .select(
-            "designer",
-            "stays",
-            F.col("q")[0].cast("int").alias("median_days"),
-            F.col("q")[1].cast("int").alias("p90_days"),
-        )
-    )
-
-
-WORKFLOW_STAY_LENGTHS_SQL = f"""WITH steps AS (
-    SELECT document_id, transition_nr, min(ts) AS ts
-    FROM v_transitions
-    WHERE transition_nr IS NOT NULL AND ts IS NOT NULL
-    GROUP BY document_id, transition_nr
-)
-SELECT s.document_id, s.transition_nr, s.ts,
-       CASE WHEN n.ts <= {AS_OF} THEN n.ts END AS next_ts,
-       CASE WHEN n.ts <= {AS_OF} THEN {age_days('s.ts', 'CAST(n.ts AS DATE)')} ELSE {age_days('s.ts')} END AS stay_days
-FROM steps s
-LEFT JOIN steps n ON n.document_id = s.document_id AND n.transition_nr = s.transition_nr + 1
-"""
-
-
 def held_out(df: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
     """True for the rows of the held-out documents (about ``fraction`` of them)."""
     bucket = F.pmod(F.xxhash64(F.col("document_id"), F.lit(seed)), F.lit(1000))
