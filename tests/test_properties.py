@@ -81,3 +81,30 @@ def test_latest_rows_keep_ties_and_repeats(spark, rows):
     want = Counter(r for r in rows if r[1] is not None and r[1] == best[r[0]])
     assert got == want
     assert df.where(F.col("nr").isNull()).count() == sum(1 for r in rows if r[1] is None)
+
+
+def like_brute(text: str, pattern: str) -> bool:
+    """LIKE without an escape character: % any run, _ one character, case ignored."""
+    regex = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern.lower())
+    return re.fullmatch(regex, text.lower(), re.S) is not None
+
+
+ALPHABET = st.sampled_from(list("aAбБ.^\\\n й"))
+pairs = st.lists(
+    st.tuples(st.text(ALPHABET, max_size=6), st.text(st.one_of(ALPHABET, st.sampled_from(["%", "_"])), max_size=5)),
+    min_size=1,
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(pairs)
+def test_like_matching_equals_brute_force(spark, rows):
+    from vaultlens.functions.matching import matches
+
+    df = spark.createDataFrame(rows, "t string, p string")
+    # each pattern is a literal in the helper, so every pattern is evaluated on every text
+    exprs = [matches("t", p).alias(f"m{i}") for i, (_, p) in enumerate(rows)]
+    for r in df.select("t", *exprs).collect():
+        for i, (_, pattern) in enumerate(rows):
+            assert r[f"m{i}"] == like_brute(r.t, pattern), (r.t, pattern)
