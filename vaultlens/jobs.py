@@ -172,6 +172,11 @@ def outdated_drawings_by_project(spark: SparkSession, location: str, as_of=RUN_A
     return drawings.outdated_by_project(load_vault(spark, location), as_of=as_of)
 
 
+def outdated_drawings_by_project_age(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Outdated-drawings rows per project name and age band of the drawing."""
+    return drawings.outdated_by_project_age(load_vault(spark, location), as_of=as_of)
+
+
 def outdated_drawings_by_designer(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Outdated-drawings totals per designer: what each designer has to bring up to date."""
     return drawings.outdated_by_designer(load_vault(spark, location), as_of=as_of)

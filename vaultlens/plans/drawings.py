@@ -276,6 +276,28 @@ def outdated_by_designer(vault: Vault, as_of=None, **params) -> DataFrame:
     )
 
 
+# Age bands of the drawings in the outdated-drawings report, in days (bounds inclusive;
+# None = open-ended). Drawings dated after the run fall in the first band.
+DRAWING_AGE_BANDS = (("<=30", None, 30), ("31-90", 31, 90), ("91-365", 91, 365), (">365", 366, None))
+
+
+def outdated_by_project_age(vault: Vault, as_of=None, bands=DRAWING_AGE_BANDS, **params) -> DataFrame:
+    """Outdated-drawings rows per project name and age band of the drawing, to plan
+    drawing updates by urgency: distinct documents and report rows per band."""
+    report = outdated_unordered(vault, as_of, **params)
+    band = F.lit(None).cast("string")
+    for name, low, high in reversed(bands):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col("Delay") >= low)
+        if high is not None:
+            cond = cond & (F.col("Delay") <= high)
+        band = F.when(cond, F.lit(name)).otherwise(band)
+    return report.withColumn("band", band).groupBy("ProjName", "band").agg(
+        F.count_distinct("DocumentID").alias("documents"), F.count(F.lit(1)).alias("report_rows")
+    )
+
+
 def outdated_by_project(vault: Vault, as_of=None, **params) -> DataFrame:
     """Per project name: distinct documents, rows and the least and greatest delay."""
     report = outdated_unordered(vault, as_of, **params)
@@ -359,6 +381,16 @@ FROM filled
 WHERE date_diff('day', CAST(document_ts AS DATE), CAST(drawing_ts AS DATE)) > 0
 """
 
+OUTDATED_DRAWINGS_BY_PROJECT_AGE_SQL = (
+    _STAGING
+    + """SELECT ProjName,
+       CASE WHEN Delay <= 30 THEN '<=30' WHEN Delay <= 90 THEN '31-90'
+            WHEN Delay <= 365 THEN '91-365' ELSE '>365' END AS band,
+       count(DISTINCT DocumentID) AS documents, count(*) AS report_rows
+"""
+    + f"FROM ({_OUTDATED_SELECT}) report\nGROUP BY ALL\n"
+)
+
 DRAWING_LAG_DAYS_SQL = _STAGING + """SELECT document_id, folder_id, document_ts, drawing_ts,
        CAST(date_diff('day', CAST(drawing_ts AS DATE), CAST(document_ts AS DATE)) AS INTEGER) AS lag_days,
        coalesce(CAST(document_ts AS DATE) > CAST(drawing_ts AS DATE), true) AS stale
