@@ -17,19 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory. When neither
-    is set, a local-mode session gets a new temporary folder (set as its checkpoint
-    directory); a cluster session raises, because a machine-local folder would not be
-    visible to the executors.
+    This is the ``spark.checkpoint.dir`` setting when present: it stays the same from one
+    application to the next, so streaming state, report histories and exports written
+    under it are found again after a restart. (The context's own checkpoint directory is
+    a fresh subfolder per application; it is set from the setting when missing and used
+    for lineage-cutting checkpoints.) Without the setting the context's directory is used;
+    when neither exists, a local-mode session gets a new temporary folder, and a cluster
+    session raises, because a machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        sc.setCheckpointDir(root)
-        return (sc.getCheckpointDir() or root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors "
