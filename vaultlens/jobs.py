@@ -76,6 +76,11 @@ def overdue_by_project(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> D
     return backlog.overdue_by_project(load_vault(spark, location), as_of=as_of)
 
 
+def overdue_by_folder(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Overdue totals per linked folder and its project."""
+    return backlog.overdue_by_folder(load_vault(spark, location), as_of=as_of)
+
+
 def overdue_by_status(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
     """Overdue totals per workflow status of the overdue files."""
     return backlog.overdue_by_status(load_vault(spark, location), as_of=as_of)

@@ -28,6 +28,17 @@ def overdue_by_project(vault: Vault, **params) -> DataFrame:
     )
 
 
+def overdue_by_folder(vault: Vault, **params) -> DataFrame:
+    """Per linked folder and its project: distinct overdue documents, report rows and the
+    greatest delay, to find the folder where corrections pile up."""
+    report = overdue_unordered(vault, **params)
+    return report.groupBy("FolderID", "ProjID", "ProjName").agg(
+        F.count_distinct("DocID").alias("documents"),
+        F.count(F.lit(1)).alias("report_rows"),
+        F.max("Delay").alias("max_delay"),
+    )
+
+
 def overdue_by_status(vault: Vault, **params) -> DataFrame:
     """Per workflow status of the overdue files: distinct documents, report rows and the
     greatest delay, to show which correction stage holds the backlog."""
@@ -214,6 +225,12 @@ FROM {_REPORT}
 GROUP BY ProjID, ProjName
 """
 
+OVERDUE_BY_FOLDER_SQL = f"""SELECT FolderID, ProjID, ProjName, count(DISTINCT DocID) AS documents,
+       count(*) AS report_rows, max(Delay) AS max_delay
+FROM {_REPORT}
+GROUP BY FolderID, ProjID, ProjName
+"""
+
 OVERDUE_BY_STATUS_SQL = f"""SELECT s.status_id, s.name AS status_name, count(DISTINCT r.DocID) AS documents,
        count(*) AS report_rows, max(r.Delay) AS max_delay
 FROM {_REPORT.replace(') report', ') r')}
