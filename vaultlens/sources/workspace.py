@@ -57,9 +57,10 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, fully, and return a DataFrame over the computed rows.
 
-    Every row and column is evaluated (so checks embedded in the columns fire), and the
-    result is written to the reliable checkpoint folder, which also cuts the lineage so a
-    lost executor does not recompute the upstream joins.
+    Every row and column is evaluated (so checks embedded in the columns fire). The rows are
+    stored as Parquet under the checkpoint folder, which also cuts the lineage: when an executor
+    is lost, its tasks read the stored rows again instead of repeating the joins before.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, "tables", "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
