@@ -25,7 +25,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _LOW = np.uint64(2**32 - 1)
 
 # Units of segment text that one task compares at a time.
-SHARD_UNITS = 3_000_000
+SHARD_UNITS = 1_000_000
 
 _KEYS = ["gram", "content"]
 
@@ -112,7 +112,7 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
 
     segments = materialize(texts.mapInArrow(segments_of, "id long, key long, start long, windows long, gram long, content long"))
     shared = materialize(segments.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
-    candidates = segments.join(shared, "gram")
+    candidates = materialize(segments.join(shared, "gram"))
     place = F.struct("id", "start", "key", "windows")
     different = materialize(candidates.groupBy(*_KEYS).agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
@@ -131,11 +131,10 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
             size = windows + units.length - 1
             ends = np.cumsum(size)
             at = np.arange(ends[-1]) + np.repeat(begin + start - ends + size, size)
-            edges = np.concatenate([[0], ends]) * parts.dtype.itemsize
-            binary = pa.Array.from_buffers(pa.large_binary(), len(size), [None, *map(pa.py_buffer, (edges.tobytes(), parts[at].tobytes()))])
+            binary = binaries(parts[at], size * parts.dtype.itemsize)
             ids = pa.array(np.repeat(rows.column("id").to_numpy(), pa.compute.list_value_length(lists).to_numpy()))
             names = [*_KEYS, "n", "start", "windows"]
-            yield pa.RecordBatch.from_arrays([ids, *(flat.field(c) for c in names), binary.cast(pa.binary())], ["id", *names, "units"])
+            yield pa.RecordBatch.from_arrays([ids, *(flat.field(c) for c in names), binary], ["id", *names, "units"])
 
     columns = "id long, gram long, content long, n long, start long, windows long, units binary"
     fetched = texts.join(wanted, ["id", "key"]).dropDuplicates(["id", "key"]).mapInArrow(fetch, columns)
@@ -172,16 +171,34 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
     return texts.join(marks, ["id", "key"], "left").select("id", "text", "marks")
 
 
-def covered(size: int, length: int, marks: list[dict] | None) -> np.ndarray:
-    """Which of a text's ``size`` units lie in a marked window."""
-    change = np.zeros(size + 1, np.int64)
-    for mark in marks or ():
-        start, windows = mark["start"], mark["windows"]
-        if mark["flags"] is None:
-            change[start] += 1
-            change[start + windows + length - 1] -= 1
-        else:
-            flags = np.unpackbits(np.frombuffer(mark["flags"], np.uint8), count=windows)
-            change[start : start + windows] += flags
-            change[start + length : start + length + windows] -= flags
+def covered(bounds: np.ndarray, length: int, marks: pa.ListArray) -> np.ndarray:
+    """Which units of a block of texts (beginning at ``bounds``) lie in a marked window."""
+    change = np.zeros(int(bounds[-1]) + 1, np.int32)
+    flat = marks.flatten()
+    first = np.repeat(bounds[:-1], marks.value_lengths().fill_null(0).to_numpy()) + flat.field("start").to_numpy()
+    windows, flags = flat.field("windows").to_numpy(), flat.field("flags")
+    whole = flags.is_null().to_numpy(zero_copy_only=False)
+    np.add.at(change, first[whole], 1)
+    np.add.at(change, (first + windows)[whole] + length - 1, -1)
+    first, windows, flags = first[~whole], windows[~whole], flags.drop_null().cast(pa.large_binary())
+    if len(first):
+        _, offsets, data = flags.buffers()
+        begin = 8 * np.frombuffer(offsets, np.int64)[flags.offset : flags.offset + len(first)]
+        ends = np.cumsum(windows)
+        within = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
+        set_bits = np.unpackbits(np.frombuffer(data, np.uint8))[np.repeat(begin, windows) + within] > 0
+        place = (np.repeat(first, windows) + within)[set_bits]
+        np.add.at(change, place, 1)
+        np.add.at(change, place + length, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def counts_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many flags are set from each bound to the next."""
+    return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[bounds])
+
+
+def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut a byte array into consecutive values of the given sizes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]).cast(pa.binary())

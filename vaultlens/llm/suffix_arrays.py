@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultlens.llm.repeats import Units, covered, mark_repeats
-from vaultlens.llm.words import mixed, sliding_eights
+from vaultlens.llm.repeats import Units, binaries, counts_between, covered, mark_repeats
+from vaultlens.llm.words import mixed, sliding_eights, text_blocks
 
 LENGTH = 200
 _GRAM = 16
@@ -19,9 +19,10 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
     Larsson and Sadakane's refinement: sort by the first eight bytes, then double the sorted depth
     by the ranks of the suffixes further on, each time only within groups that are still equal.
+    A group and a rank share one 64-bit sort key, so ``text`` must be shorter than 2**30.
     """
     first = sliding_eights(text).byteswap()
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.ones(len(text), bool)
     new[1:] = first[order[1:]] != first[order[:-1]]
     # Past the end comes a group before all others; zeros padded the last suffixes until here.
@@ -32,11 +33,12 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         suffixes = order[places]
         group, further = rank[suffixes], rank[np.minimum(suffixes + depth, len(text) + 7)]
         further = np.where(suffixes + depth <= len(text), further, len(text) - suffixes - depth)
-        inner = np.lexsort((further, group))
-        suffixes, group, further = suffixes[inner], group[inner], further[inner]
+        both = (group << 32) + further + len(text) + 8
+        inner = np.argsort(both)
+        suffixes, both = suffixes[inner], both[inner]
         order[places] = suffixes
         starts = np.ones(len(suffixes), bool)
-        starts[1:] = (group[1:] != group[:-1]) | (further[1:] != further[:-1])
+        starts[1:] = both[1:] != both[:-1]
         new[places] = starts
         rank[suffixes] = places[np.maximum.accumulate(np.where(starts, np.arange(len(starts)), 0))]
         depth *= 2
@@ -102,16 +104,15 @@ def remove_repeated_bytes(documents: DataFrame, id_column: str = "doc_id", text_
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where("id is not null")
 
     def remove(batches):
-        for batch in batches:
-            results = []
-            for text, marks in zip(batch.column("text").cast(pa.binary()), batch.column("marks")):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                gone = covered(len(data), LENGTH, marks.as_py())
-                spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
-                results.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-            arrays = [pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            if results:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for rows, data, offsets in text_blocks(batches):
+            gone = covered(offsets, LENGTH, rows.column("marks"))
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            heads = offsets[:-1][offsets[:-1] < len(data)]
+            begins[heads] = gone[heads]
+            size, removed = np.diff(offsets), counts_between(gone, offsets)
+            arrays = [*map(pa.array, (size, removed, counts_between(begins, offsets))), binaries(data[~gone], size - removed)]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), *arrays], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = mark_repeats(source, BYTES, equal_windows, keep_first=False)
     cleaned = marked.mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultlens.llm.repeats import Units, covered, mark_repeats
-from vaultlens.llm.words import SPACES, find_words, hash_runs, hash_words
+from vaultlens.llm.repeats import Units, binaries, counts_between, covered, mark_repeats
+from vaultlens.llm.words import SPACES, find_words, hash_runs, hash_words, text_blocks
 
 LENGTH = 20
 _GRAM = 4
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 # Suffixes whose subtree is built at one time.
 GROUP_SUFFIXES = 500_000
@@ -91,20 +88,21 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where("id is not null")
 
     def remove(batches):
-        for batch in batches:
-            results = []
-            for text, marks in zip(batch.column("text").cast(pa.binary()), batch.column("marks")):
-                words = _WORD.findall(text.as_py())
-                marks = marks.as_py()
-                if marks:
-                    gone = covered(len(words), LENGTH, marks).tolist()
-                    kept = [word for word, out in zip(words, gone) if not out]
-                else:
-                    kept = words
-                results.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
-            arrays = [pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.int64(), pa.string()))]
-            if results:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "n_words", "n_removed", "kept"])
+        for rows, data, offsets in text_blocks(batches):
+            starts, lengths, bounds = find_words(data, offsets, SPACES)
+            stay = ~covered(bounds, LENGTH, rows.column("marks"))
+            total, kept = np.diff(bounds), counts_between(stay, bounds)
+            starts, lengths = starts[stay], lengths[stay]
+            # A space follows each word but a text's last.
+            ends = np.cumsum(kept)
+            sizes = lengths + 1
+            sizes[ends[kept > 0] - 1] -= 1
+            stops = np.cumsum(sizes)
+            within = np.arange(stops[-1] if len(stops) else 0) - np.repeat(stops - sizes, sizes)
+            place = np.repeat(starts, sizes) + within
+            letters = np.where(within < np.repeat(lengths, sizes), data[np.minimum(place, len(data) - 1)], 0x20).astype(np.uint8) if len(stops) else data[:0]
+            text = binaries(letters, np.diff(np.concatenate([[0], stops])[np.concatenate([[0], ends])])).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(total), pa.array(total - kept), text], ["id", "n_words", "n_removed", "kept"])
 
     marked = mark_repeats(source, WORDS, equal_windows, keep_first=True)
     return marked.mapInArrow(remove, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_column)
