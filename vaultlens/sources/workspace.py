@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Where materialize() stored each table it returned.
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -63,4 +68,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = fresh_work_path(df.sparkSession, "tables", "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`materialize` returned, once nothing reads it."""
+    path = _stored.pop(table)
+    jvm, conf = table.sparkSession._jvm, table.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).delete(folder, True)
