@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.llm.words import mixed, text_blocks
-from vaultlens.sources.workspace import materialize
+from vaultlens.sources.workspace import materialize, release
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -113,6 +113,7 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
     segments = materialize(texts.mapInArrow(segments_of, "id long, key long, start long, windows long, gram long, content long"))
     shared = materialize(segments.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     candidates = materialize(segments.join(shared, "gram"))
+    release(segments)
     place = F.struct("id", "start", "key", "windows")
     different = materialize(candidates.groupBy(*_KEYS).agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
