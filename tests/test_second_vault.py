@@ -147,3 +147,9 @@ def test_long_designer_fails_staging_only(spark):
 def test_earlier_run_gives_negative_delay(spark):
     report = rows(drawings.outdated_drawings(make_vault(spark), as_of="2024-03-11 09:00:00"))
     assert (26, 4, "игт.100000.001.01.003И12 ред.docx", "Beta", None, -1) in report
+
+
+def test_drawing_suffix_decides_which_drawings_count(spark):
+    vault = make_vault(spark)
+    assert rows(drawings.outdated_drawings(vault, as_of=AS_OF, drawing_suffix="ЯЯ%.slddrw")) == []
+    assert rows(drawings.outdated_drawings(vault, as_of=AS_OF, drawing_suffix="сб%.slddrw")) == rows(drawings.outdated_drawings(vault, as_of=AS_OF))

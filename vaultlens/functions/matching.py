@@ -9,6 +9,8 @@ whole-stage code generation and simple patterns become ``startsWith``/``contains
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def like_pattern(pattern: str) -> str:
     return pattern.replace(_ESCAPE, _ESCAPE * 2)
 
 
+def like_regex(pattern: str) -> str:
+    """The regular expression that fits what the LIKE pattern fits (``%`` and ``_`` only)."""
+    return "".join({"%": "(?s:.*)", "_": "(?s:.)"}.get(c) or re.escape(c) for c in pattern)
+
+
 def matches(c: str | Column, pattern: str, case_sensitive: bool = False) -> Column:
     """``c LIKE pattern``: ``%`` is any run of characters (newlines included), ``_`` one
     character, everything else literal; the whole value must match."""

@@ -455,7 +455,7 @@ def overdue_history_append(
     for as_of in run_dates:
         report = sinks.with_run_date(corrections.overdue_unordered(vault, as_of=as_of), as_of)
         schema = report.schema
-        sinks.upsert_by_date(report, output)
+        sinks.replace_date(report, output, as_of)
     return sinks.read_history(spark, output, schema)
 
 

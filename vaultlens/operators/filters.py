@@ -28,17 +28,6 @@ def match_template(df: DataFrame, col: str, template: str = COMPANION_TEMPLATE)
     return df.where(full_match(col, template))
 
 
-def older_than(df: DataFrame, ts: str, as_of: Column, days: int, age_col: str | None = None) -> DataFrame:
-    """Rows whose ``ts`` lies more than ``days`` calendar days before ``as_of``.
-
-    NULL times drop. With ``age_col`` the age in days is kept as that column.
-    """
-    age = days_between(ts, as_of)
-    if age_col:
-        return df.withColumn(age_col, age).where(F.col(age_col) > days)
-    return df.where(age > days)
-
-
 def stale(df: DataFrame, target_ts: str, source_ts: str) -> DataFrame:
     """Rows with a ``target_ts`` whose ``source_ts`` is NULL or on a later calendar day."""
     lag = days_between(target_ts, source_ts)

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from vaultlens.functions.dates import as_of_column, days_between
 from vaultlens.functions.designations import designation_key, related_pattern
+from vaultlens.functions.matching import like_regex
 from vaultlens.operators.filters import exclude_names, live, match_template, stale
 from vaultlens.operators.folders import ancestor_at_level, in_folders, project_level
 from vaultlens.operators.history import with_known_author, with_last_revision
@@ -131,7 +132,7 @@ def filled_candidates(vault: Vault, **params) -> DataFrame:
     """Staged rows, checked and written once, with drawing dates merged in."""
     key_length = params.get("key_length", DESIGNATION_LENGTH)
     staged = materialize(staged_candidates(vault, **params))
-    return drawing_date_update(staged, vault, key_length)
+    return drawing_date_update(staged, vault, key_length, like_regex(params.get("drawing_suffix", DRAWING_SUFFIX)))
 
 
 def outdated_unordered(vault: Vault, as_of=None, **params) -> DataFrame:

@@ -16,7 +16,7 @@ from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
 
 
-def walk_to_root(folders: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def walk_to_root(folders: DataFrame) -> DataFrame:
     """Every folder with ``chain`` (its ids from itself up to the root) and ``names`` (their
     names in the same order); both NULL when the chain is broken or loops."""
     nodes = folders.select("folder_id", "name", "parent_id")
@@ -35,7 +35,6 @@ def walk_to_root(folders: DataFrame, max_rounds: int | None = None) -> DataFrame
         F.lit(True).alias("known"),
     )
     finished = []
-    rounds = 0
     while True:
         finished.append(frontier.where(F.col("next_id").isNull()).select("folder_id", "chain", "names"))
         open_chains = frontier.where(
@@ -50,8 +49,7 @@ def walk_to_root(folders: DataFrame, max_rounds: int | None = None) -> DataFrame
                 F.col("next_parent").alias("next_id"),
             )
         )
-        rounds += 1
-        if frontier.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if frontier.isEmpty():
             break
     valid = finished[0]
     for part in finished[1:]:

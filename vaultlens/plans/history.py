@@ -14,7 +14,6 @@ from vaultlens.operators.history import (
 from vaultlens.plans.vault_sql import AS_OF, DOCUMENT_TS_CTE, LATEST_MOVES_CTE, age_days, with_ctes
 from vaultlens.settings import GRACE_DAYS
 from vaultlens.sources.vault import Vault
-from vaultlens.sources.workspace import materialize
 
 TRANSITION_COLUMNS = ("document_id", "transition_nr", "ts", "user_id")
 
@@ -93,65 +92,30 @@ def transition_ties(vault: Vault) -> DataFrame:
     )
 
 
-def out_of_order_transitions(vault: Vault, block_size: int = 4096, broadcast_rows: int = 1_000_000) -> DataFrame:
+def out_of_order_transitions(vault: Vault, block_size: int = 4096) -> DataFrame:
     """Moves stamped earlier than some lower-numbered move of the same document, with the
-    latest such earlier time.
+    latest such earlier time. Repeated rows count once.
 
     The running maximum over transition numbers is computed in blocks of ``block_size``
-    numbers: one small window runs over per-block maxima, another within each block. No
-    task ever holds more than one block of a document, so a document with millions of
-    moves is spread over many tasks.
-
-    The numbers holding a late move are found from per-number minima first and written
-    once; only they are matched back to the moves. When there are at most
-    ``broadcast_rows`` of them (counted on the written copy) they are broadcast, so the
-    moves are filtered where they are read instead of being shuffled.
+    numbers: one window runs within each block, another over the blocks' maxima. No task
+    holds more than one block of a document, so a document with millions of moves is
+    spread over many tasks.
     """
-    moves = vault.transitions.where(F.col("transition_nr").isNotNull() & F.col("ts").isNotNull()).select(
-        "document_id", "transition_nr", "ts"
-    )
-    # the block is never NULL here; saying so keeps both uses of per_nr identical, so
-    # Spark computes it once
-    block = F.coalesce(F.floor(F.col("transition_nr") / F.lit(block_size)), F.lit(0)).cast("long")
-    per_nr = (
-        moves.groupBy("document_id", "transition_nr")
-        .agg(F.max("ts").alias("nr_max"), F.min("ts").alias("nr_min"))
-        .withColumn("block", block)
-    )
-    earlier = Window.unboundedPreceding, -1
-    in_block = per_nr.withColumn(
-        "within_prev",
-        F.max("nr_max").over(
-            Window.partitionBy("document_id", "block").orderBy("transition_nr").rowsBetween(*earlier)
-        ),
-    )
-    per_block = per_nr.groupBy("document_id", "block").agg(F.max("nr_max").alias("block_max"))
-    block_prefix = per_block.select(
-        "document_id",
-        "block",
-        F.max("block_max")
-        .over(Window.partitionBy("document_id").orderBy("block").rowsBetween(*earlier))
-        .alias("blocks_prev"),
-    )
-    late_numbers = materialize(
-        in_block.join(block_prefix, ["document_id", "block"])
-        .select(
-            "document_id",
-            "transition_nr",
-            "nr_min",
-            F.greatest("within_prev", "blocks_prev").alias("latest_earlier_ts"),
-        )
-        .where(F.col("latest_earlier_ts") > F.col("nr_min"))
-        .drop("nr_min")
+    moves = (
+        vault.transitions.where(F.col("transition_nr").isNotNull() & F.col("ts").isNotNull())
+        .select("document_id", "transition_nr", "ts", F.floor(F.col("transition_nr") / block_size).alias("block"))
+        .distinct()
     )
-    if late_numbers.count() <= broadcast_rows:
-        late_numbers = F.broadcast(late_numbers)
-    # repeated rows collapse only after the filter, when few rows are left
+    lower_numbers = Window.partitionBy("document_id", "block").orderBy("transition_nr").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("document_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = moves.groupBy("document_id", "block").agg(F.max("ts").alias("block_max"))
+    before = per_block.select("document_id", "block", F.max("block_max").over(earlier_blocks).alias("blocks_prev"))
     return (
-        moves.join(late_numbers, ["document_id", "transition_nr"])
+        moves.withColumn("within_prev", F.max("ts").over(lower_numbers))
+        .join(before, ["document_id", "block"])
+        .withColumn("latest_earlier_ts", F.greatest("within_prev", "blocks_prev"))
         .where(F.col("latest_earlier_ts") > F.col("ts"))
         .select("document_id", "transition_nr", "ts", "latest_earlier_ts")
-        .distinct()
     )
 
 

@@ -70,12 +70,12 @@ def split_clean(vault: Vault, table: str) -> tuple[DataFrame, DataFrame]:
     if table not in DOCUMENT_CHILDREN:
         return df, df.limit(0)
     flagged = df.join(
-        vault.documents.select("document_id").distinct().withColumn("__doc_ok", F.lit(True)), "document_id", "left"
+        vault.documents.select("document_id").withColumn("__doc_ok", F.lit(True)), "document_id", "left"
     )
     bad = F.col("__doc_ok").isNull()
     if table == "v_doc_folders":
         flagged = flagged.join(
-            vault.folders.select("folder_id").distinct().withColumn("__folder_ok", F.lit(True)), "folder_id", "left"
+            vault.folders.select("folder_id").withColumn("__folder_ok", F.lit(True)), "folder_id", "left"
         )
         bad = bad | F.col("__folder_ok").isNull()
     flagged = flagged.withColumn("__bad", bad)
@@ -102,7 +102,7 @@ def clean_load(vault: Vault, output: str) -> DataFrame:
     quarantine = quarantine_parts[0]
     for part in quarantine_parts[1:]:
         quarantine = quarantine.unionByName(part)
-    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{output}/quarantine")
+    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(f"{output}/quarantine")
     written_bad = (
         spark.read.schema("row string, table_name string")
         .parquet(f"{output}/quarantine")

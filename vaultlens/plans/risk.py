@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from vaultlens.functions.dates import as_of_column, days_between
 from vaultlens.operators.folders import project_level, project_links
 from vaultlens.plans.corrections import correction_candidates
-from vaultlens.plans.stays import workflow_steps
+from vaultlens.plans.stays import with_neighbours, workflow_steps
 from vaultlens.settings import GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 from vaultlens.sources.workspace import materialize
@@ -48,24 +48,13 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
     """
     now = as_of_column(as_of)
     steps = workflow_steps(vault)
-    nxt = steps.select(
-        "document_id",
-        (F.col("transition_nr") - 1).alias("transition_nr"),
-        F.col("ts").alias("next_ts"),
-    )
-    prev = steps.select(
-        "document_id",
-        (F.col("transition_nr") + 1).alias("transition_nr"),
-        F.col("ts").alias("prev_ts"),
-    )
     last_steps = steps.groupBy("document_id").agg(F.max("transition_nr").alias("last_nr"))
     docs = vault.documents.select(
         "document_id",
-        F.lower(F.regexp_extract(F.rtrim("filename"), r"\.([^.\s]{1,10})$", 1)).alias("extension"),
+        F.lower(F.regexp_extract(F.rtrim("filename"), r"\.([^.\s]+)$", 1)).alias("extension"),
     )
     stays = (
-        steps.join(nxt, ["document_id", "transition_nr"], "left")
-        .join(prev, ["document_id", "transition_nr"], "left")
+        with_neighbours(steps)
         .join(last_steps, "document_id")
         .join(docs, "document_id", "left")
     )

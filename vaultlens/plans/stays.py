@@ -1,14 +1,14 @@
 """Workflow stays: how long files wait at each workflow move.
 
 A stay begins when a file reaches a transition number and ends when it reaches the next
-number. Stays are found with an equi-join on ``(document_id, transition_nr + 1)``, never
-with a window over a whole document, so a document holding a large share of the history
-is spread over many tasks; per-group quantiles are mergeable sketches for the same reason.
+higher number that has a date, whatever lies between. Neighbouring moves are found in
+blocks of numbers, never with a window over all moves of a document, so a document holding
+a large share of the history is spread over many tasks; per-group quantiles are mergeable sketches for the same reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, days_between
@@ -27,25 +27,32 @@ def workflow_steps(vault: Vault) -> DataFrame:
     return moves.groupBy("document_id", "transition_nr").agg(F.min("ts").alias("ts"))
 
 
+def with_neighbours(steps: DataFrame, block_size: int = 4096) -> DataFrame:
+    """Add ``prev_ts`` and ``next_ts``, the times of the next lower and higher move number."""
+    steps = steps.withColumn("block", F.floor(F.col("transition_nr") / block_size))
+    in_block = Window.partitionBy("document_id", "block").orderBy("transition_nr")
+    ends = steps.groupBy("document_id", "block").agg(F.min_by("ts", "transition_nr").alias("first_ts"), F.max_by("ts", "transition_nr").alias("last_ts"))
+    blocks = Window.partitionBy("document_id").orderBy("block")
+    around = ends.select(
+        "document_id", "block", F.lag("last_ts").over(blocks).alias("before"), F.lead("first_ts").over(blocks).alias("after")
+    )
+    found = steps.withColumns({"prev_ts": F.lag("ts").over(in_block), "next_ts": F.lead("ts").over(in_block)})
+    return found.join(around, ["document_id", "block"]).select(
+        "document_id", "transition_nr", "ts", F.coalesce("prev_ts", "before").alias("prev_ts"), F.coalesce("next_ts", "after").alias("next_ts")
+    )
+
+
 def workflow_stay_lengths(vault: Vault, as_of=None) -> DataFrame:
     """How long each file stayed at each workflow move: one row per document and
     transition number, with the first time it reached that number, the first time it
-    reached the next one (NULL while the stay is open at the run time) and the stay in
-    calendar days (open stays are aged to the run time)."""
+    reached the next higher one (NULL while the stay is open at the run time) and the stay
+    in calendar days (open stays are aged to the run time). Where the next move is stamped
+    earlier, it counts as made at once: the stay is 0 days."""
     now = as_of_column(as_of)
-    steps = workflow_steps(vault).select("document_id", "transition_nr", "ts")
-    nxt = steps.select(
-        "document_id", (F.col("transition_nr") - 1).alias("transition_nr"), F.col("ts").alias("next_ts")
-    )
-    stays = steps.join(nxt, ["document_id", "transition_nr"], "left").withColumn(
-        "next_ts", F.when(F.col("next_ts") <= now, F.col("next_ts"))
-    )
+    stays = with_neighbours(workflow_steps(vault)).withColumn("next_ts", F.when(F.col("next_ts") <= now, F.col("next_ts")))
+    finished = F.greatest(days_between("ts", "next_ts"), F.when(F.col("next_ts").isNotNull(), 0))
     return stays.select(
-        "document_id",
-        "transition_nr",
-        "ts",
-        "next_ts",
-        F.coalesce(days_between("ts", "next_ts"), days_between("ts", now)).cast("int").alias("stay_days"),
+        "document_id", "transition_nr", "ts", "next_ts", F.coalesce(finished, days_between("ts", now)).cast("int").alias("stay_days")
     )
 
 
@@ -107,9 +114,8 @@ WORKFLOW_STAY_LENGTHS_SQL = f"""WITH steps AS (
     WHERE transition_nr IS NOT NULL AND ts IS NOT NULL
     GROUP BY document_id, transition_nr
 )
-SELECT s.document_id, s.transition_nr, s.ts,
-       CASE WHEN n.ts <= {AS_OF} THEN n.ts END AS next_ts,
-       CASE WHEN n.ts <= {AS_OF} THEN {age_days('s.ts', 'CAST(n.ts AS DATE)')} ELSE {age_days('s.ts')} END AS stay_days
-FROM steps s
-LEFT JOIN steps n ON n.document_id = s.document_id AND n.transition_nr = s.transition_nr + 1
+SELECT document_id, transition_nr, ts,
+       CASE WHEN next_ts <= {AS_OF} THEN next_ts END AS next_ts,
+       CASE WHEN next_ts <= {AS_OF} THEN greatest({age_days('ts', 'CAST(next_ts AS DATE)')}, 0) ELSE {age_days('ts')} END AS stay_days
+FROM (SELECT *, lead(ts) OVER (PARTITION BY document_id ORDER BY transition_nr) AS next_ts FROM steps)
 """

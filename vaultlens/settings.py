@@ -56,11 +56,10 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20, broadcast_b
     Adaptive execution re-plans joins from measured sizes, coalesces small shuffle
     partitions to about ``partition_bytes`` and splits skewed ones. The initial number of
     shuffle partitions gives one per ``partition_bytes`` of input (the jobs aggregate
-    before they shuffle, so they shuffle less than they read), between 200 and 100,000 so
-    the driver's bookkeeping stays bounded. Sides measured under ``broadcast_bytes``
+    before they shuffle, so they shuffle less than they read), and at least 200. Sides measured under ``broadcast_bytes``
     (folders, statuses, the project level) are broadcast.
     """
-    partitions = min(100_000, max(200, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
