@@ -14,9 +14,6 @@ from vaultlens.llm import decontamination, language, near_duplicates, packing, p
 from vaultlens.llm.queries import read, tokenizer_definition
 from vaultlens.sources.workspace import materialize
 
-# Texts whose language is less certain than this are rejected, like those without a letter.
-LEAST_CERTAINTY = 0.5
-
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id isn't among ``dropped``. The ids are stored first, so that Spark knows
@@ -25,9 +22,10 @@ def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
-    """Keep texts in a language that the labelled documents teach."""
+    """Drop texts without a letter, whose language nobody can tell. Short texts stay even where the
+    prediction is unsure."""
     found = language.identify(documents, language.learn_languages(documents))
-    return _without(documents, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
+    return _without(documents, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
