@@ -8,14 +8,14 @@ from collections import Counter
 
 import duckdb
 
-from vaultlens.sources.vault import TABLES, table_path
+from vaultlens.sources.vault import SCHEMAS, table_path
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` with each vault table of ``location`` as a view."""
     con = duckdb.connect()
     try:
-        for name in TABLES:
+        for name in SCHEMAS:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(location, name)}')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]

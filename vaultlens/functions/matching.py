@@ -35,6 +35,11 @@ def like_regex(pattern: str) -> str:
     return "".join({"%": "(?s:.*)", "_": "(?s:.)"}.get(c) or re.escape(c) for c in pattern)
 
 
+def any_text_regex(pattern: str) -> str:
+    """The regular expression of a pattern in which ``%`` is any text and all else stands for itself."""
+    return "(?s:.*)".join(map(re.escape, pattern.split("%")))
+
+
 def matches(c: str | Column, pattern: str, case_sensitive: bool = False) -> Column:
     """``c LIKE pattern``: ``%`` is any run of characters (newlines included), ``_`` one
     character, everything else literal; the whole value must match."""

@@ -12,7 +12,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultlens.plans import backlog, corrections, documents, drawings, hierarchy, history, quality, risk, stays
+from vaultlens.plans import (
+    backlog,
+    corrections,
+    documents,
+    drawings,
+    episodes,
+    hierarchy,
+    history,
+    quality,
+    risk,
+    stays,
+    tasks,
+)
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
 from vaultlens.sources import sinks
 from vaultlens.sources.vault import load_vault, stream_table
@@ -207,6 +219,46 @@ def designation_summary(spark: SparkSession, location: str) -> DataFrame:
     return drawings.designation_summary(load_vault(spark, location))
 
 
+def outdated_drawings_by_suffix(
+    spark: SparkSession, location: str, suffixes: tuple[str, ...] = tasks.DRAWING_SUFFIXES, as_of=RUN_AS_OF
+) -> DataFrame:
+    """The outdated-drawings report for each kind of drawing named by its suffix."""
+    return tasks.outdated_drawings_by_suffix(load_vault(spark, location), suffixes, as_of)
+
+
+def outdated_drawing_revisers(spark: SparkSession, location: str) -> DataFrame:
+    """Who revised each companion after its outdated drawing, to ask them for an update."""
+    return tasks.outdated_drawing_revisers(load_vault(spark, location))
+
+
+def lookalike_filenames(spark: SparkSession, location: str) -> DataFrame:
+    """Files the drawings report misses because of Latin letters in their names, with the right name."""
+    return tasks.lookalike_filenames(load_vault(spark, location))
+
+
+def designer_task_list(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Each designer's files to correct and drawings to update, longest delay first."""
+    return tasks.designer_task_list(load_vault(spark, location), as_of)
+
+
+# --- corrections through time ----------------------------------------------------------
+
+
+def correction_episodes(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Every correction a file went through, with its begin, end and length in days."""
+    return episodes.correction_episodes(load_vault(spark, location), as_of)
+
+
+def correction_reentries(spark: SparkSession, location: str) -> DataFrame:
+    """Live files that returned to a correction status after leaving it."""
+    return episodes.correction_reentries(load_vault(spark, location))
+
+
+def correction_backlog_history(spark: SparkSession, location: str) -> DataFrame:
+    """Files in correction and overdue per project at the start of every month."""
+    return episodes.correction_backlog_history(load_vault(spark, location))
+
+
 # --- documents, names, folders and attributes ----------------------------------------
 
 

@@ -41,13 +41,15 @@ def ancestors_at_level(tree: DataFrame, level: Column) -> DataFrame:
 def ancestor_at_level(df: DataFrame, tree: DataFrame, folders: DataFrame, level: Column) -> DataFrame:
     """Roll each row's ``folder_id`` up to its ancestor at ``level``, adding ``project_id``,
     ``project_name`` and ``project_deleted``. Rows whose folder has no such ancestor, or
-    whose ancestor is not a known folder, drop out; deleted projects are kept."""
+    whose ancestor is not a known folder, drop out; deleted projects are kept.
+
+    Folders get their project's name first, so the rows themselves are joined once, by folder."""
     names = folders.select(
         F.col("folder_id").alias("project_id"),
         F.col("name").alias("project_name"),
         F.col("deleted").alias("project_deleted"),
     )
-    return df.join(ancestors_at_level(tree, level), "folder_id").join(names, "project_id")
+    return df.join(ancestors_at_level(tree, level).join(names, "project_id"), "folder_id")
 
 
 def project_links(doc_folders: DataFrame, tree: DataFrame, folders: DataFrame, level: Column) -> DataFrame:

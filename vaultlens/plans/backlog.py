@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.functions.dates import as_of_column, date_label, days_between, delay
 from vaultlens.operators.filters import live
-from vaultlens.operators.lookups import attribute_values, in_status
+from vaultlens.operators.lookups import attribute_id, attribute_values, in_status
 from vaultlens.plans.corrections import OVERDUE_HISTORY_SQL, correction_moves, overdue_sql, overdue_unordered
 from vaultlens.plans.vault_sql import DESIGNER_CTE, with_ctes
 from vaultlens.settings import DESIGNER_ATTRIBUTE, GRACE_DAYS
@@ -169,14 +169,20 @@ def overdue_grace_curve(vault: Vault, max_grace: int = 30, **params) -> DataFram
     )
 
 
-def overdue_changes(vault: Vault, before, after, grace_days: int = GRACE_DAYS, **params) -> DataFrame:
+def overdue_changes(
+    vault: Vault, before, after, grace_days: int = GRACE_DAYS, attribute: str = DESIGNER_ATTRIBUTE, **params
+) -> DataFrame:
     """Report rows present at only one of two run dates: ``new`` (only ``after``) or
     ``cleared`` (only ``before``), matched on document, folder, project and day.
 
     Both runs see the same tables, so their rows differ only in the age test: one pass
     over the report's candidate rows ages each at both run dates.
     """
-    rows = correction_moves(vault, **params)
+    rows = correction_moves(vault, attribute=attribute, **params)
+    # No designer is returned, so Spark drops that join. This test, true for every id, keeps the
+    # lookup: an ambiguous attribute fails here as it does in the report.
+    found = attribute_id(vault.variables, attribute)
+    rows = rows.where(found.isNull() | (found >= -(2**31)))
     age_before = days_between("ts", as_of_column(before))
     age_after = days_between("ts", as_of_column(after))
     in_before, in_after = age_before > grace_days, age_after > grace_days

@@ -47,7 +47,7 @@ from vaultlens.settings import (
     STAGING_WIDTHS,
 )
 from vaultlens.sources.vault import Vault
-from vaultlens.sources.workspace import materialize
+from vaultlens.sources.workspace import materialize, release
 
 STAGED_SCHEMA = StructType(
     [
@@ -129,24 +129,36 @@ def drawing_date_update(
 
 
 def filled_candidates(vault: Vault, **params) -> DataFrame:
-    """Staged rows, checked and written once, with drawing dates merged in."""
+    """The staging table with drawing dates: rows are checked and stored, then replaced by the same
+    rows with their dates."""
     key_length = params.get("key_length", DESIGNATION_LENGTH)
     staged = materialize(staged_candidates(vault, **params))
-    return drawing_date_update(staged, vault, key_length, like_regex(params.get("drawing_suffix", DRAWING_SUFFIX)))
+    suffix = like_regex(params.get("drawing_suffix", DRAWING_SUFFIX))
+    filled = materialize(drawing_date_update(staged, vault, key_length, suffix))
+    release(staged)
+    return filled
 
 
-def outdated_unordered(vault: Vault, as_of=None, **params) -> DataFrame:
-    """The report's rows in no particular order."""
-    now = as_of_column(as_of)
-    rows = stale(filled_candidates(vault, **params), "drawing_ts", "document_ts")
-    return rows.select(
+def outdated_companions(vault: Vault, **params) -> DataFrame:
+    """Staged companions that are undated or revised on a later day than their newest drawing."""
+    return stale(filled_candidates(vault, **params), "drawing_ts", "document_ts")
+
+
+def outdated_columns(as_of=None) -> list[Column]:
+    """The report's columns of staged rows that have a drawing date."""
+    return [
         F.col("document_id").alias("DocumentID"),
         F.col("folder_id").alias("ProjectID"),
         F.col("filename").alias("Filename"),
         F.col("project_name").alias("ProjName"),
         F.col("designer").alias("Designer"),
-        days_between("drawing_ts", now).alias("Delay"),
-    )
+        days_between("drawing_ts", as_of_column(as_of)).alias("Delay"),
+    ]
+
+
+def outdated_unordered(vault: Vault, as_of=None, **params) -> DataFrame:
+    """The report's rows in no particular order."""
+    return outdated_companions(vault, **params).select(*outdated_columns(as_of))
 
 
 def drawings_ahead_of_companions(vault: Vault, min_days: int = 0, **params) -> DataFrame:

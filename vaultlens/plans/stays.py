@@ -27,18 +27,25 @@ def workflow_steps(vault: Vault) -> DataFrame:
     return moves.groupBy("document_id", "transition_nr").agg(F.min("ts").alias("ts"))
 
 
-def with_neighbours(steps: DataFrame, block_size: int = 4096) -> DataFrame:
-    """Add ``prev_ts`` and ``next_ts``, the times of the next lower and higher move number."""
+def with_neighbours(steps: DataFrame, value: str = "ts", block_size: int = 4096) -> DataFrame:
+    """Add ``prev_<value>`` and ``next_<value>``: the never-NULL ``value`` at the document's next
+    lower and next higher move number. Each block of numbers is sorted on its own."""
     steps = steps.withColumn("block", F.floor(F.col("transition_nr") / block_size))
     in_block = Window.partitionBy("document_id", "block").orderBy("transition_nr")
-    ends = steps.groupBy("document_id", "block").agg(F.min_by("ts", "transition_nr").alias("first_ts"), F.max_by("ts", "transition_nr").alias("last_ts"))
+    ends = steps.groupBy("document_id", "block").agg(
+        F.min_by(value, "transition_nr").alias("first"), F.max_by(value, "transition_nr").alias("last")
+    )
     blocks = Window.partitionBy("document_id").orderBy("block")
     around = ends.select(
-        "document_id", "block", F.lag("last_ts").over(blocks).alias("before"), F.lead("first_ts").over(blocks).alias("after")
+        "document_id", "block", F.lag("last").over(blocks).alias("before"), F.lead("first").over(blocks).alias("after")
     )
-    found = steps.withColumns({"prev_ts": F.lag("ts").over(in_block), "next_ts": F.lead("ts").over(in_block)})
+    found = steps.withColumns({"previous": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)})
     return found.join(around, ["document_id", "block"]).select(
-        "document_id", "transition_nr", "ts", F.coalesce("prev_ts", "before").alias("prev_ts"), F.coalesce("next_ts", "after").alias("next_ts")
+        "document_id",
+        "transition_nr",
+        value,
+        F.coalesce("previous", "before").alias(f"prev_{value}"),
+        F.coalesce("next", "after").alias(f"next_{value}"),
     )
 
 

@@ -32,9 +32,12 @@ COMPANION_EXCLUSIONS = ("%^%",)
 SAMPLE_DESIGNATION = "ИГТ.123456.789.01.123"
 DESIGNATION_LENGTH = len(SAMPLE_DESIGNATION)
 
+# The form of a designation. Letters compare case-insensitively.
+DESIGNATION_TEMPLATE = r"ИГТ\.[0-9]{6}\.[0-9]{3}\.[0-9]{2}\.[0-9]{3}"
+
 # Companion documents: a designation, the document code И1 (И10, И12 ... also fit),
-# any text, and the .docx extension. Letters compare case-insensitively, d is 0-9.
-COMPANION_TEMPLATE = r"ИГТ\.[0-9]{6}\.[0-9]{3}\.[0-9]{2}\.[0-9]{3}И1.*\.docx"
+# any text, and the .docx extension.
+COMPANION_TEMPLATE = DESIGNATION_TEMPLATE + r"И1.*\.docx"
 
 # What follows the designation in an assembly drawing's name, in LIKE syntax and as the
 # equivalent regular expression.

@@ -10,9 +10,9 @@ than deep inside a report.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +25,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from vaultlens.sources.workspace import file_system
+
 _BIGINT = LongType()
 _INT = IntegerType()
 _TEXT = StringType()
@@ -59,9 +61,13 @@ SCHEMAS: dict[str, StructType] = {
     "v_variable_values": _schema(
         ("variable_id", _INT), ("document_id", _BIGINT), ("rev_nr", _INT), ("value", _TEXT)
     ),
+    "v_move_statuses": _schema(("document_id", _BIGINT), ("transition_nr", _INT), ("status_id", _INT)),
+    "v_rev_users": _schema(("document_id", _BIGINT), ("ts", _TS), ("user_id", _BIGINT)),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that only some extracts hold: the state entered at each move, and who made each dated revision.
+OPTIONAL_TABLES = ("v_move_statuses", "v_rev_users")
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in OPTIONAL_TABLES)
 
 
 class VaultSchemaError(ValueError):
@@ -91,16 +97,15 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def _is_local(location: str) -> bool:
-    return "://" not in location or location.startswith("file:")
-
-
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one vault table from ``location`` with its declared schema."""
     path = table_path(location, table)
-    if _is_local(location) and not os.path.exists(path.removeprefix("file:")):
-        raise VaultSchemaError(f"{table}: no table at {path}")
-    return bind_columns(spark.read.parquet(path), table)
+    try:
+        return bind_columns(spark.read.parquet(path), table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise VaultSchemaError(f"{table}: no table at {path}") from error
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -159,6 +164,8 @@ class Vault:
     revisions = property(lambda self: self.table("v_revisions"))
     users = property(lambda self: self.table("v_users"))
     variable_values = property(lambda self: self.table("v_variable_values"))
+    move_statuses = property(lambda self: self.table("v_move_statuses"))
+    rev_users = property(lambda self: self.table("v_rev_users"))
 
 
 def load_vault(spark: SparkSession, location: str) -> Vault:
@@ -184,10 +191,10 @@ def stream_table(
     reader = spark.readStream.schema(source_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.removeprefix("file:")
-    if _is_local(location) and os.path.isfile(local):
+    files, place = file_system(spark, path)
+    if files.getFileStatus(place).isFile():
         # a single-file table: stream its folder, filtered to that one file name
-        parent, name = os.path.split(path)
+        parent, name = path.rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(parent)
     else:
         stream = reader.parquet(path)

@@ -73,9 +73,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as its own kind of path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
 def release(table: DataFrame) -> None:
     """Delete the files of a table that :func:`materialize` returned, once nothing reads it."""
-    path = _stored.pop(table)
-    jvm, conf = table.sparkSession._jvm, table.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(conf).delete(folder, True)
+    files, folder = file_system(table.sparkSession, _stored.pop(table))
+    files.delete(folder, True)
