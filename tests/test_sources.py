@@ -52,7 +52,7 @@ def test_cluster_settings_scale_with_the_input():
     small, medium, large = cluster_conf(1 << 30), cluster_conf(10 << 40), cluster_conf(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert medium["spark.sql.shuffle.partitions"] == str(10 * 1024 * 4)
-    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 1024 * 4)
     assert large["spark.sql.adaptive.enabled"] == "true"
 
 

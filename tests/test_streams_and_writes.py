@@ -8,6 +8,7 @@ import golden_vault as gv
 from vaultlens import jobs
 from vaultlens.plans import corrections, drawings, history
 from vaultlens.sources.vault import SCHEMAS, Vault
+from vaultlens.streaming import incremental
 
 AS_OF = "2026-10-01 09:00:00"
 
@@ -114,3 +115,25 @@ def test_clean_load_counts_add_up(spark, location, tmp_path):
     assert rerun == {k: tuple(v) for k, v in counts.items()}
     clean = spark.read.parquet(f"{out}/clean/v_transitions")
     assert clean.count() == counts["v_transitions"].kept
+
+
+def test_a_stream_resumes_and_fails_without_its_state(spark, tmp_path):
+    source, state, checkpoint = (str(tmp_path / name) for name in ("source", "state", "checkpoint"))
+    schema = SCHEMAS["v_user_revs"]
+
+    def arrive(revisions):
+        spark.createDataFrame(revisions, schema).coalesce(1).write.mode("append").parquet(source)
+
+    def run(state_path):
+        found = incremental.maintain_last_revisions(spark.readStream.schema(schema).parquet(source), state_path, checkpoint)
+        return sorted(tuple(r) for r in found.collect())
+
+    early, late = gv.ts("2026-01-01 10:00:00"), gv.ts("2026-02-01 10:00:00")
+    arrive([])
+    assert run(state) == []
+    arrive([(1, late), (1, early), (2, None)])
+    assert run(state) == [(1, late, 2), (2, None, 1)] == run(state)
+    arrive([(1, early), (2, early)])
+    assert run(state) == [(1, late, 3), (2, early, 2)]
+    with pytest.raises(incremental.MissingStateError, match="no state of batch"):
+        run(str(tmp_path / "elsewhere"))

@@ -542,7 +542,7 @@ def latest_transition_stream(spark: SparkSession, location: str, files_per_batch
 
 def last_revision_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest revision date and count per document, kept from a stream of revisions."""
-    state, checkpoint = _stream_dirs(spark, location, "last_revision")
+    state, checkpoint = _stream_dirs(spark, location, "revision_dates")
     revs = stream_table(spark, location, "v_user_revs", files_per_batch)
     return incremental.maintain_last_revisions(revs, state, checkpoint)
 

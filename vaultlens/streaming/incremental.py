@@ -10,12 +10,11 @@ kept current from them:
 Both reports only need this state, never the full history, so they can be recomputed from
 the state tables and the static vault tables at any time.
 
-Each micro-batch writes a complete new version of its state table under
-``state/version=<batch id>`` with a dynamic partition overwrite. A version becomes visible
-only when its write commits, and a batch that is re-run after a failure (Structured
-Streaming replays it with the same id) overwrites its own version, so a restart never loses
-or doubles a row. Stream progress (which files were consumed) is kept in the streaming
-checkpoint next to the state.
+Each micro-batch writes a complete new version of its state table, also when that is empty, to
+``state/version=<batch id>``, starting from the version of the batch before. A batch that runs again
+after a failure has the same id and replaces its own version, so a restart never loses or doubles a
+row. Which files were consumed is kept in the streaming checkpoint next to the state; when the
+checkpoint has batches whose state is gone, the stream fails instead of starting from nothing.
 """
 
 from __future__ import annotations
@@ -25,42 +24,40 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from vaultlens.operators.history import latest_transitions
+from vaultlens.operators.history import last_revision, latest_transitions
+from vaultlens.sources.workspace import file_system
 
-VERSION = "version"
 
+class MissingStateError(RuntimeError):
+    """The checkpoint lists a finished batch whose state table is gone."""
 
-def read_latest_version(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest committed version of a state table (rows only), or an empty frame.
 
-    With ``before``, only versions older than that batch id count, so a replayed batch
-    starts from the same state as its first attempt.
-    """
-    try:
-        versions = spark.read.parquet(path).select(VERSION).distinct()
-    except AnalysisException:
-        # nothing committed yet: the folder does not exist or holds no version
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        versions = versions.where(F.col(VERSION) < before)
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    if newest is None:
+def version_path(path: str, version: int) -> str:
+    """The folder of one version of the state table at ``path``."""
+    return f"{path}/version={version}"
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType, version: int) -> DataFrame:
+    """The state after batch ``version``; an empty table before the first batch, which is 0."""
+    if version < 0:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{path}/{VERSION}={newest}")
-    return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Commit ``df`` as version ``batch_id`` of the state table at ``path``."""
-    (
-        df.withColumn(VERSION, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(path)
-    )
+    try:
+        return spark.read.schema(schema).parquet(version_path(path, version))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingStateError(f"no state of batch {version} at {path}; restore it or start with a new checkpoint") from error
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The id of the last finished batch of a streaming checkpoint, -1 when there is none."""
+    files, commits = file_system(spark, f"{checkpoint}/commits")
+    if not files.exists(commits):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(commits)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
 def merge_latest_transitions(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -74,24 +71,37 @@ def merge_latest_transitions(state: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_transitions(state.unionByName(latest_transitions(batch)))
 
 
+def merge_last_revisions(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """New revision dates and counts from the old ones and a batch of dated revisions."""
+    return state.unionByName(last_revision(batch)).groupBy("document_id").agg(
+        F.max("last_ts").alias("last_ts"), F.sum("revisions").alias("revisions")
+    )
+
+
 def run_state_stream(
     stream: DataFrame,
     state_path: str,
     checkpoint: str,
     schema: StructType,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
+) -> DataFrame:
     """Run ``stream`` over all available input, folding each micro-batch into the state
-    table at ``state_path`` with ``merge(state, batch)``, then stop.
+    table at ``state_path`` with ``merge(state, batch)``; then stop and return the state.
 
-    Progress is checkpointed in ``checkpoint``; calling this again resumes after the last
-    committed batch and only processes files that arrived since.
+    Calling this again resumes after the last finished batch and only processes files that
+    arrived since. Of the versions that one run writes, it leaves the last two.
     """
     spark = stream.sparkSession
+    read_version(spark, state_path, schema, last_batch(spark, checkpoint))
+    written: list[int] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        state = read_latest_version(spark, state_path, schema, before=batch_id)
-        write_version(merge(state, batch.select(*schema.fieldNames())), state_path, batch_id)
+        state = read_version(spark, state_path, schema, batch_id - 1)
+        merge(state, batch).write.mode("overwrite").parquet(version_path(state_path, batch_id))
+        written.append(batch_id)
+        if len(written) > 2:
+            files, folder = file_system(spark, version_path(state_path, written.pop(0)))
+            files.delete(folder, True)
 
     query = (
         stream.writeStream.foreachBatch(fold)
@@ -100,38 +110,17 @@ def run_state_stream(
         .start()
     )
     query.awaitTermination()
+    return read_version(spark, state_path, schema, last_batch(spark, checkpoint))
 
 
 def maintain_latest_transitions(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
     """Keep each document's latest moves from a stream of moves; return the final state."""
-    schema = StructType([stream.schema[c] for c in ("document_id", "transition_nr", "ts", "user_id")])
-    run_state_stream(stream, state_path, checkpoint, schema, merge_latest_transitions)
-    return read_latest_version(stream.sparkSession, state_path, schema)
+    return run_state_stream(stream, state_path, checkpoint, stream.schema, merge_latest_transitions)
 
 
 def maintain_last_revisions(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
     """Keep each document's latest revision date and revision count from a stream of
-    dated revisions; return the final state (``document_id, last_ts, revisions``).
-
-    A streaming aggregation: partial aggregates are combined per micro-batch with the
-    aggregate state kept in the state store, and every batch commits the complete table
-    as a new version.
-    """
-    spark = stream.sparkSession
-    counts = stream.groupBy("document_id").agg(
-        F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("revisions")
-    )
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, state_path, batch_id)
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(commit)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = StructType([counts.schema[c] for c in ("document_id", "last_ts", "revisions")])
-    return read_latest_version(spark, state_path, schema)
+    dated revisions; return the final state (``document_id, last_ts, revisions``)."""
+    last_ts = StructField("last_ts", stream.schema["ts"].dataType)
+    schema = StructType([stream.schema["document_id"], last_ts, StructField("revisions", LongType())])
+    return run_state_stream(stream, state_path, checkpoint, schema, merge_last_revisions)
