@@ -76,3 +76,13 @@ def test_changes_fail_on_an_ambiguous_designer_attribute(spark):
     changes = backlog.overdue_changes(Vault.from_frames({**frames, "v_variables": twice}), "2026-09-24 09:00:00", "2026-10-01 09:00:00")
     with pytest.raises(Exception, match="SCALAR_SUBQUERY_TOO_MANY_ROWS"):
         changes.collect()
+
+
+def test_revisers_of_outdated_drawings(spark):
+    """Only revisions after the drawing count; documents without any keep one row."""
+    reported = sorted({r[0] for r in gv.OUTDATED})
+    first, late, later = reported[0], dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 2)
+    made = [(first, late, 12345), (first, late, 12345), (first, later, None), (first, dt.datetime(2000, 1, 1), 12345), (999, late, 1)]
+    vault = Vault.from_frames({**gv.frames(spark), "v_rev_users": spark.createDataFrame(made, SCHEMAS["v_rev_users"])})
+    found = {(r.document_id, r.user_id, r.login, r.revisions, r.last_ts) for r in tasks.outdated_drawing_revisers(vault).collect()}
+    assert found == {(first, 12345, None, 1, late), (first, None, None, 1, later)} | {(d, None, None, 0, None) for d in reported[1:]}
