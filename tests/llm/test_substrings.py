@@ -7,8 +7,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from vaultlens.llm import suffix_arrays, suffix_trees
+from vaultlens.llm import repeats, suffix_arrays, suffix_trees
+
+
+@pytest.fixture(params=[repeats.SHARD_UNITS, 300])
+def shard_units(request, monkeypatch):
+    """The usual size of a shard, and one so small that frequent grams are spread over many."""
+    monkeypatch.setattr(repeats, "SHARD_UNITS", request.param)
 
 
 def test_suffix_array_and_common_prefixes():
@@ -23,7 +30,7 @@ def test_suffix_array_and_common_prefixes():
             assert shared[b] == next((n for n in range(len(text)) if a + n >= len(text) or b + n >= len(text) or text[a + n] != text[b + n]), 0)
 
 
-def test_repeated_bytes(documents, texts):
+def test_repeated_bytes(documents, texts, shard_units):
     size = suffix_arrays.LENGTH
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(d[i : i + size] for d in data.values() for i in range(len(d) - size + 1))
@@ -39,7 +46,7 @@ def test_repeated_bytes(documents, texts):
         assert bytes(row["kept"]) == bytes(b for b, out in zip(d, gone) if not out)
 
 
-def test_repeated_passages(documents, texts):
+def test_repeated_passages(documents, texts, shard_units):
     size, seen = suffix_trees.LENGTH, set()
     found = {r["doc_id"]: r for r in suffix_trees.remove_repeated_passages(documents).collect()}
     for i, text in sorted(texts.items()):

@@ -4,12 +4,16 @@ Texts are sequences of units (bytes or words). A window is a run of a fixed numb
 window is filed under the run of a few units (a gram) in it that has the smallest hash, so equal
 windows are filed alike wherever they stand. Neighbouring windows with one gram form a segment.
 Only segments whose gram occurs elsewhere are looked at further, equal segments once.
+
+Segments are compared in shards of bounded size. A gram usually stays in one shard. One with more
+text than that is spread over many, and the windows found there are then merged across shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -116,10 +120,13 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
     release(segments)
     place = F.struct("id", "start", "key", "windows")
     different = materialize(candidates.groupBy(*_KEYS).agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    sizes = different.groupBy("gram").agg(F.sum(F.col("first.windows") + units.length).alias("size"))
+    spread = materialize(sizes.where(F.col("size") > SHARD_UNITS).select("gram", F.lit(True).alias("spread")))
 
     # Fetch each different segment's units from the text of its first occurrence.
-    wanted = different.groupBy(F.col("first.id").alias("id"), F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct(*_KEYS, "n", F.col("first.start").alias("start"), F.col("first.windows").alias("windows"))).alias("wanted")
+    fields = [*_KEYS, "n", F.coalesce("spread", F.lit(False)).alias("spread"), F.col("first.start").alias("start"), F.col("first.windows").alias("windows")]
+    wanted = different.join(spread, "gram", "left").groupBy(F.col("first.id").alias("id"), F.col("first.key").alias("key")).agg(
+        F.collect_list(F.struct(*fields)).alias("wanted")
     )
 
     def fetch(batches):
@@ -134,10 +141,10 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
             at = np.arange(ends[-1]) + np.repeat(begin + start - ends + size, size)
             binary = binaries(parts[at], size * parts.dtype.itemsize)
             ids = pa.array(np.repeat(rows.column("id").to_numpy(), pa.compute.list_value_length(lists).to_numpy()))
-            names = [*_KEYS, "n", "start", "windows"]
+            names = [*_KEYS, "n", "spread", "start", "windows"]
             yield pa.RecordBatch.from_arrays([ids, *(flat.field(c) for c in names), binary], ["id", *names, "units"])
 
-    columns = "id long, gram long, content long, n long, start long, windows long, units binary"
+    columns = "id long, gram long, content long, n long, spread boolean, start long, windows long, units binary"
     fetched = texts.join(wanted, ["id", "key"]).dropDuplicates(["id", "key"]).mapInArrow(fetch, columns)
     width = int(different.agg(F.sum(F.col("first.windows") + units.length)).first()[0] or 0)
     shards = 1 + width // SHARD_UNITS
@@ -159,19 +166,49 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
             again[order[np.flatnonzero(np.diff(number[order], prepend=-1))]] = False
         else:
             again = np.bincount(number, np.repeat(group["n"].to_numpy(), windows))[number] > 1
-        flags = [packed(part) for part in np.split(again, stops[:-1])]
-        return pd.DataFrame({"gram": group["gram"], "content": group["content"], "flags": flags})
-
-    compared = fetched.groupBy(F.pmod(F.hash("gram"), F.lit(shards))).applyInPandas(compare, "gram long, content long, flags binary")
+        group["flags"] = [packed(part) for part in np.split(again, stops[:-1])]
+        # For other shards, one window stands for all that are equal: the first, where that one is kept.
+        heads = np.flatnonzero(np.repeat(group["spread"].to_numpy(), windows))
+        heads = heads[~again[heads]] if keep_first else np.sort(heads[np.unique(number[heads], return_index=True)[1]])
+        cuts = np.searchsorted(heads, stops[:-1])
+        group["heads"] = np.split(within[heads], cuts) if len(cuts) else [within[heads]]
+        digests = [blake2b(text[at : at + units.length], digest_size=16).digest() for at in starts[heads].tolist()]
+        group["digests"] = [b"".join(digests[a:b]) for a, b in zip([0, *cuts], [*cuts, len(heads)])]
+        useful = np.logical_or.reduceat(again, stops - windows) | (group["n"] > 1) | group["spread"]
+        return group.loc[useful, ["id", "start", *_KEYS, "flags", "heads", "digests"]]
+
+    shard = F.pmod(F.when(F.col("spread"), F.hash(*_KEYS)).otherwise(F.hash("gram")), F.lit(shards))
+    columns = "id long, start long, gram long, content long, flags binary, heads array<long>, digests binary"
+    compared = materialize(fetched.groupBy(shard).applyInPandas(compare, columns))
+    compared = compared.select(*_KEYS, "flags").join(_met_elsewhere(compared, keep_first), _KEYS, "left")
     compared = compared.join(different.select(*_KEYS, "first"), _KEYS) if keep_first else compared
     found = candidates.join(compared, _KEYS)
     if keep_first:
         is_first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start")) & (F.col("first.key") == F.col("key"))
         found = found.withColumn("flags", F.when(is_first, F.col("flags")))
-    marks = found.groupBy("id", "key").agg(F.collect_list(F.struct("start", "windows", "flags")).alias("marks"))
+    one = F.lit(1).cast("long")
+    single = F.transform("elsewhere", lambda w: F.struct((F.col("start") + w).alias("start"), one.alias("windows"), F.lit(None).cast("binary").alias("flags")))
+    mark = F.array(F.struct("start", "windows", "flags"))
+    mark = F.when(F.col("elsewhere").isNull(), mark).otherwise(F.concat(mark, single))
+    marks = found.groupBy("id", "key").agg(F.flatten(F.collect_list(mark)).alias("marks"))
     return texts.join(marks, ["id", "key"], "left").select("id", "text", "marks")
 
 
+def _met_elsewhere(compared: DataFrame, keep_first: bool) -> DataFrame:
+    """Windows of spread grams that other shards have too, as an array ``elsewhere`` for each segment.
+
+    With ``keep_first``, the first of all equal windows isn't among them.
+    """
+    heads = compared.select("id", "start", *_KEYS, "digests", F.posexplode("heads").alias("i", "window"))
+    # Segments of one place can differ where several texts share an id.
+    place = F.struct("id", (F.col("start") + F.col("window")).alias("start"), "content")
+    heads = heads.select(*_KEYS, "window", place.alias("place"), F.expr("substring(digests, 16 * i + 1, 16)").alias("digest"))
+    met = heads.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = heads.join(met, "digest")
+    again = again.where("place != first") if keep_first else again
+    return again.groupBy(*_KEYS).agg(F.collect_list("window").alias("elsewhere"))
+
+
 def covered(bounds: np.ndarray, length: int, marks: pa.ListArray) -> np.ndarray:
     """Which units of a block of texts (beginning at ``bounds``) lie in a marked window."""
     change = np.zeros(int(bounds[-1]) + 1, np.int32)
