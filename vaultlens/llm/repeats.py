@@ -179,9 +179,13 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
 
     shard = F.pmod(F.when(F.col("spread"), F.hash(*_KEYS)).otherwise(F.hash("gram")), F.lit(shards))
     columns = "id long, start long, gram long, content long, flags binary, heads array<long>, digests binary"
-    compared = materialize(fetched.groupBy(shard).applyInPandas(compare, columns))
-    compared = compared.select(*_KEYS, "flags").join(_met_elsewhere(compared, keep_first), _KEYS, "left")
+    shards_found = materialize(fetched.groupBy(shard).applyInPandas(compare, columns))
+    compared = shards_found.select(*_KEYS, "flags").join(_met_elsewhere(shards_found, keep_first), _KEYS, "left")
     compared = compared.join(different.select(*_KEYS, "first"), _KEYS) if keep_first else compared
+    # Stored, so that Spark can split the next join where one segment has very many copies.
+    compared = materialize(compared)
+    release(shards_found)
+    release(different)
     found = candidates.join(compared, _KEYS)
     if keep_first:
         is_first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start")) & (F.col("first.key") == F.col("key"))
