@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,20 @@ def test_stays_are_labelled_by_their_length(vault):
     assert ages.agg(F.max("a")).first()[0] <= 1
 
 
+def test_only_the_highest_move_is_the_latest(spark):
+    """Made-up moves: file 1 ends with an undated move, file 2 with a dated one."""
+    day = [dt.datetime(2026, 9, d) for d in range(1, 9)]
+    rows = [(1, 1, day[0]), (1, 2, day[1]), (1, 3, None), (2, 1, day[0]), (2, 4, day[5])]
+    moves = spark.createDataFrame(rows, "document_id long, transition_nr int, ts timestamp_ntz")
+    found = risk.stay_examples(SimpleNamespace(transitions=moves), "2026-09-07 00:00:00")
+    shown = found.select("document_id", "transition_nr", "is_latest", "overdue").orderBy("document_id", "transition_nr")
+    assert [tuple(r) for r in shown.collect()] == [(1, 1, False, 0), (2, 1, False, 1), (2, 4, True, None)]
+
+
+def test_examples_are_bounded(vault):
+    assert 100 < risk.fit_risk_model(vault, AS_OF, most_examples=1000).training_rows < 1300
+
+
 def test_model_beats_chance_on_held_out_documents(vault):
     fitted = risk.fit_risk_model(vault, AS_OF)
     assert fitted.training_rows > 1000

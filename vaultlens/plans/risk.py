@@ -7,10 +7,10 @@ calendar days?), and so is every latest move already older than the grace period
 logistic regression is fitted on those examples with Spark ML and then scores the files
 that are in a correction status but not yet overdue.
 
-Stays are found with equi-joins on ``(document_id, transition_nr ± 1)``, never with a
-window over a whole document, so a document holding a large share of the history is
-spread over many tasks. Examples are split into training and held-out sets by a hash of
-the document id, so all stays of one file fall on the same side.
+A document can hold a large share of the history. So its stays are found in blocks of
+move numbers, and file features are joined only to a bounded sample of stays and to the
+files that are scored. Examples are split into training and held-out sets by a hash of the
+document id, so all stays of one file fall on the same side.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,36 +36,37 @@ from vaultlens.sources.workspace import materialize
 # Features known when a stay begins: how far along its workflow the file is, when the move
 # happened, and how long the previous stay lasted.
 NUMERIC_FEATURES = ("log_step", "hour", "weekday", "prev_gap", "has_prev")
-CATEGORICAL_FEATURES = ("extension",)
+# Features of the file: its name's extension and the author of its first revision. They are
+# hashed into a fixed number of columns, however many values there are.
+FILE_FEATURES = ("extension", "author")
+HASHED_COLUMNS = 256
+
+# Fitting and testing the model take about this many stays at most, picked by a hash.
+MOST_EXAMPLES = 1_000_000
 
 
 def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Every stay at a move with its features and, where known, its outcome.
+    """Stays at a move with what is known when they begin and, where known, their outcome.
 
     ``overdue`` is 1 when the stay lasted more than ``grace_days`` calendar days, 0 when
     the next move came sooner, NULL when the stay is still open and not yet that long.
-    ``is_latest`` marks the stays at each document's highest transition number.
+    ``is_latest`` marks the stays at each document's highest transition number. A stay
+    followed only by moves without a date is left out, since its end is unknown.
     """
     now = as_of_column(as_of)
-    steps = workflow_steps(vault)
-    last_steps = steps.groupBy("document_id").agg(F.max("transition_nr").alias("last_nr"))
-    docs = vault.documents.select(
-        "document_id",
-        F.lower(F.regexp_extract(F.rtrim("filename"), r"\.([^.\s]+)$", 1)).alias("extension"),
-    )
-    stays = (
-        with_neighbours(steps)
-        .join(last_steps, "document_id")
-        .join(docs, "document_id", "left")
+    latest = vault.transitions.groupBy("document_id").agg(F.max("transition_nr").alias("transition_nr"))
+    stays = with_neighbours(workflow_steps(vault)).join(
+        latest.withColumn("is_latest", F.lit(True)), ["document_id", "transition_nr"], "left"
     )
+    is_latest = F.coalesce("is_latest", F.lit(False))
     # a stay whose next move lies after the run time is still open at the run time
     open_stay = F.col("next_ts").isNull() | (F.col("next_ts") > now)
     stay_days = F.when(open_stay, days_between("ts", now)).otherwise(days_between("ts", "next_ts"))
-    return stays.select(
+    return stays.where(F.col("next_ts").isNotNull() | is_latest).select(
         "document_id",
         "transition_nr",
         "ts",
-        (F.col("transition_nr") == F.col("last_nr")).alias("is_latest"),
+        is_latest.alias("is_latest"),
         F.when(~open_stay, (stay_days > grace_days).cast("int"))
         .when(stay_days > grace_days, F.lit(1))
         .alias("overdue"),
@@ -74,10 +75,18 @@ def stay_examples(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS) -> Dat
         F.dayofweek("ts").cast("double").alias("weekday"),
         F.coalesce(days_between("prev_ts", "ts"), F.lit(0)).cast("double").alias("prev_gap"),
         F.col("prev_ts").isNotNull().cast("double").alias("has_prev"),
-        F.when(F.col("extension") == "", F.lit(None)).otherwise(F.col("extension")).alias("extension"),
     )
 
 
+def with_file_features(stays: DataFrame, vault: Vault) -> DataFrame:
+    """Add each file's ``extension`` and the ``author`` of its first revision (the smallest id
+    where there are several). Unknown ones are NULL."""
+    extension = F.lower(F.regexp_extract(F.rtrim("filename"), r"\.([^.\s]+)$", 1))
+    files = vault.documents.select("document_id", F.nullif(extension, F.lit("")).alias("extension"))
+    first = vault.revisions.where("rev_nr = 1").groupBy("document_id").agg(F.min("user_id").cast("string").alias("author"))
+    return stays.join(files, "document_id", "left").join(first, "document_id", "left")
+
+
 def held_out(df: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
     """True for the rows of the held-out documents (about ``fraction`` of them)."""
     bucket = F.pmod(F.xxhash64(F.col("document_id"), F.lit(seed)), F.lit(1000))
@@ -86,12 +95,11 @@ def held_out(df: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
 
 def risk_pipeline() -> Pipeline:
     """Feature assembly and logistic regression, all Spark ML stages."""
-    indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=["extension_idx"], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=["extension_idx"], outputCols=["extension_vec"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + ["extension_vec"], outputCol="raw_features")
+    hasher = FeatureHasher(inputCols=list(FILE_FEATURES), outputCol="file_features", numFeatures=HASHED_COLUMNS)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "file_features"], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, scaler, model])
+    return Pipeline(stages=[hasher, assembler, scaler, model])
 
 
 @dataclass
@@ -104,21 +112,27 @@ class RiskModel:
 
 
 def fit_risk_model(
-    vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, stays: DataFrame | None = None
+    vault: Vault,
+    as_of=None,
+    grace_days: int = GRACE_DAYS,
+    stays: DataFrame | None = None,
+    most_examples: int = MOST_EXAMPLES,
 ) -> RiskModel:
     """Fit the model on the stays of the training documents; score the held-out ones.
 
-    ``stays`` are the rows of :func:`stay_examples` when the caller already has them.
-    Otherwise they are computed and written to the checkpoint folder once, so the
-    training passes, the held-out scoring and a lost executor all read the written copy
-    instead of recomputing the joins.
+    ``stays`` are the rows of :func:`stay_examples` when the caller already has them. Of those
+    with a known outcome, about ``most_examples`` are used. They are written to the checkpoint
+    folder once, so the training passes and a lost executor read the written copy instead of
+    repeating the joins.
     """
     if stays is None:
         stays = materialize(stay_examples(vault, as_of, grace_days))
-    examples = held_out(stays.where(F.col("overdue").isNotNull()))
-    labelled = examples.withColumn("label", F.col("overdue").cast("double"))
-    train = labelled.where(~F.col("held_out"))
-    test = labelled.where(F.col("held_out"))
+    known = stays.where(F.col("overdue").isNotNull())
+    share = most_examples / max(1, known.count())
+    picked = known.where(F.xxhash64("document_id", "transition_nr") / 2.0**64 + 0.5 <= share)
+    examples = materialize(held_out(with_file_features(picked, vault)).withColumn("label", F.col("overdue").cast("double")))
+    train = examples.where(~F.col("held_out"))
+    test = examples.where(F.col("held_out"))
     model = risk_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(model.transform(test))
@@ -137,7 +151,7 @@ def overdue_risk(vault: Vault, as_of=None, grace_days: int = GRACE_DAYS, **param
     now = as_of_column(as_of)
     open_stays = stays.where(F.col("is_latest") & F.col("overdue").isNull())
     candidates = correction_candidates(vault, **params)
-    scored = fitted.model.transform(open_stays.join(candidates, "document_id"))
+    scored = fitted.model.transform(with_file_features(open_stays.join(candidates, "document_id"), vault))
     probability = vector_to_array("probability")[1]
     return scored.select(
         "document_id",
