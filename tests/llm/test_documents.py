@@ -108,6 +108,16 @@ def test_fingerprints(spark, documents):
     assert {r["doc_id"]: r["next_text"] for r in following} == {i: texts[i % 16 + 1] for i in texts}
 
 
+@pytest.mark.parametrize("unit", ["word{} ", "x{}=y;", "{},"])
+def test_likeness_of_long_sentences(spark, unit):
+    first, second, other = ("".join(unit.format(i) for i in range(a, a + 200)) for a in (0, 1000, 2000))
+    han = ["".join(chr(0x4E00 + (i * i * 7 + a) % 5000) for i in range(200)) for a in (0, 1000, 2000)]
+    rows = [(first + second, first + other), (first + second, "new " + first + second), ("".join(han[:2]), han[0] + han[2]), ("la " * 100, "la " * 50 + other)]
+    prints = [fingerprints.fingerprint(F.col(c)) for c in "ab"]
+    near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(*prints)).collect()]
+    assert 0.2 < near[0] < 0.5 and 0.9 < near[1] < 1 and 0.2 < near[2] < 0.5 and near[3] > 0
+
+
 def test_held_out_languages(spark, data_dir):
     location = os.path.join(data_dir, "sf0.01")
     predicted = queries.document_languages(spark, location).join(queries.read(spark, location, "documents"), "doc_id")

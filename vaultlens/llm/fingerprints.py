@@ -1,7 +1,7 @@
 """Fingerprints that show whether two texts are equal, how alike they are and where they differ.
 
-A fingerprint is a Merkle tree: sentences hash into paragraphs, paragraphs into sections and
-sections into the root. Everything runs as column expressions.
+A fingerprint is a Merkle tree: pieces of sentences hash into paragraphs, paragraphs into sections
+and sections into the root. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -9,15 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sections end at an empty line, paragraphs at a line break, sentences at . ! or ? with a space.
-# Each part keeps its separator, so the root covers every character.
-_PARTS = (r"(?<=\n\n)", r"(?<=\n)", r"(?<=[.!?] )")
+# Sections end at an empty line, paragraphs at a line break. Each part keeps its separator, so the
+# root covers every character.
+_PARTS = (r"(?<=\n\n)", r"(?<=\n)")
+
+# A word with what follows it up to the next. In scripts written without spaces, and outside of
+# words, every character counts as one.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"(?s)[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]{{1,24}}[^\p{{L}}\p{{M}}\p{{N}}]{{0,8}}|."
+
+# Pieces end with a sentence (. ! or ? with a space), at a line break or after so many characters.
+_PIECE = r"(?s).{1,64}?(?:(?<=\n|[.!?] )(?!\n)|\z)|.{64}"
+
+# One in so many different words ends a piece.
+_WORDS_PER_CUT = 8
 
 
 def _digest(text: Column) -> Column:
     return F.lpad(F.hex(F.xxhash64(text)), 16, "0")
 
 
+def _pieces(paragraph: Column) -> Column:
+    """Sentences, cut further after words chosen by their hash, so that an edit changes only the
+    pieces around it. An empty line marks these cuts, since a paragraph has none."""
+
+    def marked(word: Column) -> Column:
+        cut = (F.xxhash64(word) % _WORDS_PER_CUT == 0) & ~F.endswith(word, F.lit("\n"))
+        return F.when(cut, F.concat(word, F.lit("\n\n"))).otherwise(word)
+
+    words = F.regexp_extract_all(paragraph, F.lit(_WORD), F.lit(0))
+    return F.regexp_extract_all(F.array_join(F.transform(words, marked), ""), F.lit(_PIECE), F.lit(0))
+
+
 def fingerprint(text: Column) -> Column:
     """The levels of a text's tree from the root down, joined by ``/``; digests joined by ``,``.
 
@@ -25,12 +48,14 @@ def fingerprint(text: Column) -> Column:
     """
 
     def split(part: Column, level: int) -> Column:
+        if level == len(_PARTS):
+            return F.transform(_pieces(part), lambda p: F.right(_digest(p), F.lit(8)))
         parts = F.filter(F.split(part, _PARTS[level]), lambda p: p != "")
-        return F.transform(parts, lambda p: F.right(_digest(p), F.lit(8)) if level == 2 else split(p, level + 1))
+        return F.transform(parts, lambda p: split(p, level + 1))
 
     def levels(tree: Column) -> Column:
-        def paragraph(sentences: Column) -> Column:
-            return F.right(_digest(F.array_join(sentences, "")), F.lit(8))
+        def paragraph(pieces: Column) -> Column:
+            return F.right(_digest(F.array_join(pieces, "")), F.lit(8))
 
         sections = F.transform(tree, lambda s: _digest(F.array_join(F.transform(s, paragraph), "")))
         paragraphs = F.transform(F.flatten(tree), paragraph)
@@ -43,9 +68,9 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Shared share of the different sentences of two fingerprinted texts: 1 if they are equal."""
-    sentences = [F.split(F.substring_index(f, "/", -1), ",") for f in (one, other)]
-    shared = F.size(F.array_intersect(*sentences)) / F.size(F.array_union(*sentences))
+    """Shared share of the different pieces of two fingerprinted texts: 1 if they are equal."""
+    pieces = [F.split(F.substring_index(f, "/", -1), ",") for f in (one, other)]
+    shared = F.size(F.array_intersect(*pieces)) / F.size(F.array_union(*pieces))
     return F.when(one == other, 1.0).otherwise(shared)
 
 
