@@ -118,6 +118,12 @@ def test_likeness_of_long_sentences(spark, unit):
     assert 0.2 < near[0] < 0.5 and 0.9 < near[1] < 1 and 0.2 < near[2] < 0.5 and near[3] > 0
 
 
+def test_roots_of_different_texts(spark):
+    texts = spark.range(300_000).select(F.explode(F.array(F.concat(F.lit("text "), "id"), F.concat(F.lit("text "), "id", F.lit("\n")))).alias("text"))
+    root = F.substring_index(fingerprints.fingerprint(F.col("text")), "/", 1)
+    assert texts.select(root.alias("root")).distinct().count() == 600_000
+
+
 def test_held_out_languages(spark, data_dir):
     location = os.path.join(data_dir, "sf0.01")
     predicted = queries.document_languages(spark, location).join(queries.read(spark, location, "documents"), "doc_id")

@@ -25,8 +25,8 @@ _PIECE = r"(?s).{1,64}?(?:(?<=\n|[.!?] )(?!\n)|\z)|.{64}"
 _WORDS_PER_CUT = 8
 
 
-def _digest(text: Column) -> Column:
-    return F.lpad(F.hex(F.xxhash64(text)), 16, "0")
+# Hexadecimal digits of a section's, a paragraph's and a piece's digest in the lists of a fingerprint.
+_LISTED = (16, 8, 8)
 
 
 def _pieces(paragraph: Column) -> Column:
@@ -44,26 +44,33 @@ def _pieces(paragraph: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The levels of a text's tree from the root down, joined by ``/``; digests joined by ``,``.
 
-    Equal texts have equal fingerprints. NULL counts as an empty text.
+    Equal texts have equal fingerprints. NULL counts as an empty text. Every level is computed from
+    whole 128-bit digests of the one below, so different texts have different roots; the lists
+    below the root have shortened digests.
     """
 
     def split(part: Column, level: int) -> Column:
         if level == len(_PARTS):
-            return F.transform(_pieces(part), lambda p: F.right(_digest(p), F.lit(8)))
+            return F.transform(_pieces(part), F.md5)
         parts = F.filter(F.split(part, _PARTS[level]), lambda p: p != "")
         return F.transform(parts, lambda p: split(p, level + 1))
 
+    def joined(parts: Column) -> Column:
+        return F.md5(F.array_join(parts, ""))
+
+    def listed(digests: Column, level: int) -> Column:
+        return F.array_join(F.transform(digests, lambda d: F.left(d, F.lit(_LISTED[level]))), ",")
+
     def levels(tree: Column) -> Column:
-        def paragraph(pieces: Column) -> Column:
-            return F.right(_digest(F.array_join(pieces, "")), F.lit(8))
+        paragraphs = F.transform(tree, lambda section: F.transform(section, joined))
+        pieces = listed(F.flatten(F.flatten(tree)), 2)
+        return F.transform(F.array(paragraphs), lambda p: upper_levels(p, pieces))[0]
 
-        sections = F.transform(tree, lambda s: _digest(F.array_join(F.transform(s, paragraph), "")))
-        paragraphs = F.transform(F.flatten(tree), paragraph)
-        return F.concat_ws(
-            "/", F.md5(F.array_join(sections, "")), F.array_join(sections, ","), F.array_join(paragraphs, ","), F.array_join(F.flatten(F.flatten(tree)), ",")
-        )
+    def upper_levels(paragraphs: Column, pieces: Column) -> Column:
+        sections = F.transform(paragraphs, joined)
+        return F.concat_ws("/", joined(sections), listed(sections, 0), listed(F.flatten(paragraphs), 1), pieces)
 
-    # A lambda binds the tree, so that it is computed once for all levels.
+    # Lambdas bind the tree and its paragraphs, so that these are computed once for all levels.
     return F.transform(F.array(split(F.coalesce(text, F.lit("")), 0)), levels)[0]
 
 
