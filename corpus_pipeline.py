@@ -2,7 +2,7 @@
 
 Each stage takes (spark, documents, location) and gets what the stage before kept. All but the
 last return the columns of the documents table. :func:`run` applies them in order and stores the
-documents between stages. Rows without an id pass the filtering stages.
+documents between stages. Every row is judged by its own text, also where ids are missing or shared.
 """
 
 from __future__ import annotations
@@ -15,28 +15,39 @@ from vaultlens.llm.queries import read, tokenizer_definition
 from vaultlens.sources.workspace import materialize
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``dropped``. The ids are stored first, so that Spark knows
-    their size and moves the texts only where the ids are too many to send around."""
-    return documents.join(materialize(dropped.select("doc_id")), "doc_id", "left_anti").select(documents.columns)
+def _whole_rows(documents: DataFrame) -> DataFrame:
+    """Each row as one value ``document`` beside its text, so that a verdict on the text comes with the row."""
+    return documents.select(F.struct(*documents.columns).alias("document"), "text")
 
 
 def known_language(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     """Drop texts without a letter, whose language nobody can tell. Short texts stay even where the
     prediction is unsure."""
-    found = language.identify(documents, language.learn_languages(documents))
-    return _without(documents, found.where(F.col("lang_pred") == language.UNKNOWN))
+    # The training samples by id; rows without one get a number, so that they don't count as one text.
+    numbered = documents.withColumn("doc_id", F.coalesce("doc_id", F.monotonically_increasing_id()))
+    found = language.identify(_whole_rows(documents), language.learn_languages(numbered), id_column="document")
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("document.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(documents, near_duplicates.group_near_duplicates(documents).where("not kept"))
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id.
+
+    Rows are numbered and stored first, since numbers given anew could differ.
+    """
+    rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.group_near_duplicates(rows, id_column="_row").select("_row", "component_id")
+    members = materialize(groups.join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first["_row"].alias("_row"))
+    # Stored, so that Spark knows their size and moves the texts only where they are too many to send around.
+    dropped = materialize(members.join(kept, "_row", "left_anti").select("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
 
 
 def uncontaminated(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = decontamination.find_benchmark(documents, read(spark, location, "benchmark"))
-    return _without(documents, found.where(decontamination.contaminated()))
+    found = decontamination.find_benchmark(_whole_rows(documents), read(spark, location, "benchmark"), id_column="document")
+    return found.where(~decontamination.contaminated()).select("document.*")
 
 
 def without_personal_data(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
