@@ -68,6 +68,15 @@ def test_license_notices(spark):
     assert rows[0][1][notice["start"] : notice["end"]] == "Released under the MIT License"
 
 
+@pytest.mark.parametrize("between", [" ", " or so ", "\n* part: "])
+def test_repeated_license_notices(spark, between):
+    rows = [(i, "Some words first. " + between.join([text] * 5) + " and more after it.") for i, (_, text) in enumerate(licenses.NOTICES)]
+    found = {r["doc_id"]: r["notices"] for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (name, text) in enumerate(licenses.NOTICES):
+        starts = [18 + k * (len(text) + len(between)) for k in range(5)]
+        assert [(n["license"], n["coverage"], n["start"]) for n in found[i]] == [(name, 1.0, start) for start in starts]
+
+
 def test_tokens_and_packing(documents, texts):
     from tokenizers import Tokenizer
 

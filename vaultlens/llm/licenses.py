@@ -69,6 +69,30 @@ def _rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
+def align_copy(text: list[bytes], notice: list[bytes], at: int, low: int, high: int) -> list[tuple[int, int]]:
+    """Like :func:`align`, for the copy of the notice around the word at ``at`` in ``text[low:high]``.
+
+    Empty if the notice explains all occurrences of that word there. Otherwise there may be more
+    copies, whose words anchor nothing as they repeat: the text is cut where the word comes too
+    often for one copy, and both sides of it are aligned on their own.
+    """
+    word = text[at]
+    own = [i for i, w in enumerate(notice) if w == word]
+    before = [i for i in range(low, at) if text[i] == word]
+    after = [i for i in range(at + 1, high) if text[i] == word]
+    if len(before) + len(after) < len(own):
+        return []
+    best: list[tuple[int, int]] = []
+    for k, place in enumerate(own):
+        first = before[-k - 1] + 1 if len(before) > k else low
+        rest = len(own) - k - 1
+        last = after[rest] if len(after) > rest else high
+        left = [(first + i, j) for i, j in align(text[first:at], notice[:place])]
+        right = [(at + 1 + i, place + 1 + j) for i, j in align(text[at + 1 : last], notice[place + 1 :])]
+        best = max(best, [*left, (at, place), *right], key=len)
+    return best
+
+
 def _telling_words(notice: list[bytes], coverage: float) -> set[bytes]:
     """Words of which any text that covers the notice has at least one: the longest ones."""
     needed = len(notice) - coverage * len(notice)
@@ -104,16 +128,29 @@ def find_notices(
         found = []
         hits = [i for i, word in enumerate(words) if word in every]
         for name, notice, telling in known:
-            reach = 2 * len(notice)
-            done = -1
-            for hit in hits:
-                if hit <= done or words[hit] not in telling:
+            reach, needed = 2 * len(notice), coverage * len(notice)
+            own = [hit for hit in hits if words[hit] in telling]
+            copies, done = [], -1
+            for hit in own:
+                if hit > done:
+                    pairs = align_copy(words, notice, hit, max(hit - reach, done + 1), min(hit + reach, len(words)))
+                    if pairs and len(pairs) >= needed:
+                        done = pairs[-1][0]
+                        copies.append((pairs[0][0], done, len(pairs)))
+            # What lies between these copies has no other copy close by.
+            ends = [*(first for first, _, _ in copies), len(words)]
+            done, passed = -1, 0
+            for hit in own:
+                while passed < len(copies) and hit > copies[passed][1]:
+                    done, passed = max(done, copies[passed][1]), passed + 1
+                if hit <= done or hit >= ends[passed]:
                     continue
-                first = max(hit - reach, done + 1, 0)
-                pairs = align(words[first : hit + reach], notice)
-                if len(pairs) >= coverage * len(notice):
+                first = max(hit - reach, done + 1)
+                pairs = align(words[first : min(hit + reach, ends[passed])], notice)
+                if len(pairs) >= needed:
                     done = first + pairs[-1][0]
                     found.append((-len(pairs), -len(pairs) / len(notice), first + pairs[0][0], done, name))
+            found += [(-n, -n / len(notice), first, last, name) for first, last, n in copies]
         if not found:
             return []
         taken: list[tuple] = []
