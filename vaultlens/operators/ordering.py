@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vaultlens.sources.workspace import materialize
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "Position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "Position", kind: str = "int") -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` (which must be a total order), computed
-    without pulling all rows into one task.
+    without pulling all rows into one task. Tables beyond 2**31 rows need ``kind`` "long".
 
     The rows are range-partitioned and sorted by ``order`` and written once to the
     checkpoint folder; each row's id encodes its partition and its index within it. Only
@@ -32,6 +32,6 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "Position"
     local_index = F.col(row_id) - F.shiftleft(F.col(part), 33)
     return (
         sorted_rows.join(F.broadcast(offsets), part)
-        .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + local_index + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + local_index + 1).cast(kind))
         .drop(row_id, part, "__offset")
     )
