@@ -6,12 +6,13 @@ the id of each row with counts and digests, so that two runs can be compared wit
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultlens.llm import decontamination, fingerprints, language, licenses, near_duplicates, packing, personal_data, suffix_arrays, suffix_trees, urls
+from vaultlens.llm import decontamination, fingerprints, language, licenses, near_duplicates, packing, personal_data, resampling, suffix_arrays, suffix_trees, toxicity, urls, vector_codes
 
 # Host and path prefixes with a verdict of their own.
 SITES = (
@@ -117,3 +118,28 @@ def unrepeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occurred earlier."""
     cleaned = suffix_trees.remove_repeated_passages(read(spark, location, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_by_label(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding as four codebook entries, with the squared error of its own and of all with its label."""
+    coded, codebooks = vector_codes.compress(read(spark, location, "embeddings"), label_column="label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return vector_codes.with_group_error(coded, "label").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """The chance that every document is toxic. The labels of a quarter of the ids are held out of the
+    learning, so that the scores can be measured on them."""
+    documents = read(spark, location, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.learn_toxicity(documents, read(spark, location, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, model, keep={"held_out": held_out})
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def documents_like_benchmark(spark: SparkSession, location: str) -> DataFrame:
+    """A weighted draw of a twentieth of the documents, those that read most like the benchmark's texts."""
+    return resampling.draw_like(read(spark, location, "documents"), read(spark, location, "benchmark"))
