@@ -41,7 +41,7 @@ READER = frozenset(
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"(?<![^\W_])[^\W_]++(?:[@$!|*.+-]++[^\W_]++)++|(?<![^\W_])[^\W\d_]++[0-9]++[^\W_]++")
+_DISGUISED = re.compile(r"(?<![^\W_])[^\W_]++(?:[@$!|*.+-]++[^\W_]++)++|(?<![^\W_])(?:[^\W\d_]++[0-9]|[0-9]++[^\W\d_])[^\W_]*+")
 _LETTERS_FOR = str.maketrans("0134578@$!|", "oieastbasil", "*.+-")
 _CAPITALS = bytes(range(0x41, 0x5B))
 _STRESS = b"!?"
