@@ -43,6 +43,35 @@ def test_benchmark_windows(spark):
     assert [rows[0][1][s["start"] : s["end"]] for s in found[0]["spans"]] == [item.upper()]
 
 
+@pytest.mark.parametrize("part_characters", [decontamination.PART_CHARACTERS, 400])
+def test_benchmark_against_every_window(spark, documents, texts, part_characters, monkeypatch):
+    """Also with a benchmark whose windows are spread over many automatons."""
+    monkeypatch.setattr(decontamination, "PART_CHARACTERS", part_characters)
+    items = {"a": texts[4][100:400], "b": texts[4][300:500].upper(), "c": "Word", "d": "la " * 14, "e": texts[13][5000:5400], "f": None, "g": ""}
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    expected = {}
+    for i, text in texts.items():
+        own, hit, names = words(text), set(), []
+        for name, item in items.items():
+            size = min(13, len(words(item)))
+            windows = {tuple(words(item)[k : k + size]) for k in range(len(words(item)) - size + 1)} if size else set()
+            found = [k for k in range(len(own) - size + 1) if tuple(own[k : k + size]) in windows]
+            names += [name] if found else []
+            hit.update(k + n for k in found for n in range(size))
+        expected[i] = (len(own), len(hit), names)
+    benchmark = spark.createDataFrame([*items.items(), (None, "word")], "item_id string, text string")
+    found = decontamination.find_benchmark(documents, benchmark, keep_text=True).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found} == expected
+    assert sum(n for _, n, _ in expected.values()) > 200
+    for r in found:
+        assert sum(len(words(r["text"][s["start"] : s["end"]])) for s in r["spans"]) == r["n_hit"]
+    assert decontamination.find_benchmark(documents.limit(0), benchmark).count() == 0
+    assert {r["n_hit"] for r in decontamination.find_benchmark(documents, benchmark.limit(0)).collect()} == {0}
+
+
 def test_url_rules(spark):
     pages = ["http://A.example.com/en/1", "https://www.example.com/en/", "http://x.net/es/", "http://x.net/de", "http://a.com", "no url", None, "http://free-pills.org/a", "http://example.community/en/"]
     rules = [*(urls.site_rule(*site) for site in queries.SITES), *urls.SPAM_RULES]

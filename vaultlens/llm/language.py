@@ -146,16 +146,16 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
     return train([r["window"].encode("utf-8", "replace") for r in rows], [r["language"] for r in rows])
 
 
-def identify(documents: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None, keep_text: bool = False) -> DataFrame:
     """The language of every whole text, with its probability as ``score``.
 
     Returns id, lang_pred and score, one row per row of ``documents``; ``keep`` adds columns of
-    ``documents`` under new names. Texts without a letter, NULL and every text without a model get
+    ``documents`` under new names, ``keep_text`` the text itself. Texts without a letter, NULL and every text without a model get
     ``und`` and score 0.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     keep = keep or {}
-    names_kept = ["_id", *keep]
+    names_kept = ["_id", *keep, *(["_text"] if keep_text else [])]
 
     def predict(batches):
         model = sent.value
@@ -186,4 +186,4 @@ def identify(documents: DataFrame, model: LanguageModel | None, id_column: str =
 
     source = documents.select(F.col(id_column).alias("_id"), *(c.alias(n) for n, c in keep.items()), F.col(text_column).alias("_text"))
     types = ", ".join(f"`{n}` {source.schema[n].dataType.simpleString()}" for n in names_kept)
-    return source.mapInArrow(predict, f"{types}, lang_pred string, score double").withColumnRenamed("_id", id_column)
+    return source.mapInArrow(predict, f"{types}, lang_pred string, score double").withColumnsRenamed({"_id": id_column, "_text": text_column})

@@ -24,8 +24,8 @@ from vaultlens.sources.workspace import materialize
 CAPACITY = 2048
 END_OF_TEXT = 0
 
-# Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 2_000_000
+# Words whose ids a task remembers; beyond that it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
@@ -121,18 +121,6 @@ class WordTokenizer:
         return ids, ends[of_text]
 
 
-_workers_tokenizer: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """The Python worker's tokenizer; it keeps what it learned for the worker's next task."""
-    key = zlib.crc32(definition.encode())
-    if key not in _workers_tokenizer:
-        _workers_tokenizer.clear()
-        _workers_tokenizer[key] = WordTokenizer(definition)
-    return _workers_tokenizer[key]
-
-
 def token_pieces(documents: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Token ids of each document, ended by id 0 and cut where longer than ``capacity``.
 
@@ -144,7 +132,7 @@ def token_pieces(documents: DataFrame, definition: str, id_column: str = "doc_id
     sent = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches):
-        tokenizer = _tokenizer(sent.value)
+        tokenizer = WordTokenizer(sent.value)  # for one task, so that its words are forgotten with it
         for rows, data, offsets in text_blocks(batches, block_bytes=4 << 20):
             ids, bounds = tokenizer.encode(data, offsets)
             total = np.diff(bounds) + 1

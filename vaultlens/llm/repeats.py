@@ -115,9 +115,13 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
             yield pa.RecordBatch.from_arrays(arrays, ["id", "key", *found])
 
     segments = materialize(texts.mapInArrow(segments_of, "id long, key long, start long, windows long, gram long, content long"))
-    shared = materialize(segments.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
+    # Windows of one segment never equal each other, as their gram lies at another place in each. So where all
+    # segments of a gram are copies of one, every window repeats, and nothing needs to be compared.
+    copies = F.lit(False) if keep_first else F.min("content") == F.max("content")
+    shared = materialize(segments.groupBy("gram").agg(F.count("*").alias("n"), copies.alias("copies")).where("n > 1").select("gram", "copies"))
     candidates = materialize(segments.join(shared, "gram"))
     release(segments)
+    whole, candidates = candidates.where("copies"), candidates.where("not copies")
     place = F.struct("id", "start", "key", "windows")
     different = materialize(candidates.groupBy(*_KEYS).agg(F.min(place).alias("first"), F.count("*").alias("n")))
     sizes = different.groupBy("gram").agg(F.sum(F.col("first.windows") + units.length).alias("size"))
@@ -194,7 +198,9 @@ def mark_repeats(documents: DataFrame, units: Units, classify: Callable[[np.ndar
     single = F.transform("elsewhere", lambda w: F.struct((F.col("start") + w).alias("start"), one.alias("windows"), F.lit(None).cast("binary").alias("flags")))
     mark = F.array(F.struct("start", "windows", "flags"))
     mark = F.when(F.col("elsewhere").isNull(), mark).otherwise(F.concat(mark, single))
-    marks = found.groupBy("id", "key").agg(F.flatten(F.collect_list(mark)).alias("marks"))
+    all_marked = F.array(F.struct("start", "windows", F.lit(None).cast("binary").alias("flags")))
+    found = found.select("id", "key", mark.alias("mark")).union(whole.select("id", "key", all_marked))
+    marks = found.groupBy("id", "key").agg(F.flatten(F.collect_list("mark")).alias("marks"))
     return texts.join(marks, ["id", "key"], "left").select("id", "text", "marks")
 
 
