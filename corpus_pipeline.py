@@ -16,8 +16,12 @@ from vaultlens.sources.workspace import materialize
 
 
 def _whole_rows(documents: DataFrame) -> DataFrame:
-    """Each row as one value ``document`` beside its text, so that a verdict on the text comes with the row."""
-    return documents.select(F.struct(*documents.columns).alias("document"), "text")
+    """Each row as its text and one value ``others``, so that a verdict on the text comes with the row."""
+    return documents.select(F.struct(*(c for c in documents.columns if c != "text")).alias("others"), "text")
+
+
+def _rows(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select("others.*", "text").select(columns)
 
 
 def known_language(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
@@ -25,8 +29,8 @@ def known_language(spark: SparkSession, documents: DataFrame, location: str) ->
     prediction is unsure."""
     # The training samples by id; rows without one get a number, so that they don't count as one text.
     numbered = documents.withColumn("doc_id", F.coalesce("doc_id", F.monotonically_increasing_id()))
-    found = language.identify(_whole_rows(documents), language.learn_languages(numbered), id_column="document")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("document.*")
+    found = language.identify(_whole_rows(documents), language.learn_languages(numbered), id_column="others", keep_text=True)
+    return _rows(found.where(F.col("lang_pred") != language.UNKNOWN), documents.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
@@ -46,8 +50,8 @@ def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, location:
 
 def uncontaminated(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = decontamination.find_benchmark(_whole_rows(documents), read(spark, location, "benchmark"), id_column="document")
-    return found.where(~decontamination.contaminated()).select("document.*")
+    found = decontamination.find_benchmark(_whole_rows(documents), read(spark, location, "benchmark"), id_column="others", keep_text=True)
+    return _rows(found.where(~decontamination.contaminated()), documents.columns)
 
 
 def without_personal_data(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
