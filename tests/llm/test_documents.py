@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -134,6 +135,27 @@ def test_personal_data(spark):
     assert found[1]["certain"] == [] and found[1]["masked"] is None and found[3]["masked"] == "\u0001[phone]"
 
 
+def test_personal_data_without_telling_format(spark):
+    """Numbers without a country code, marked by hand. All numbers, names and addresses are made up for the test."""
+    pick = random.Random(4)
+    number = lambda: " ".join(str(pick.randint(10 ** (n - 1), 10**n - 1)) for n in (3, 3, 4))
+    known = [f"please {pick.choice(['call', 'phone', 'fax'])} +{pick.randint(1, 99)} {number()} today" for _ in range(300)]
+    other = [f"{pick.choice(['order', 'total', 'serial', 'page'])} {number()} shipped" for _ in range(300)]
+    marked = [(i, f"{word} {number()} now", word in ("call", "phone", "mobile", "tel")) for i, word in enumerate(["call", "phone", "order", "mobile", "serial", "tel", "counted", "invoice"] * 5)]
+    corpus = spark.createDataFrame([(t,) for t in known + other], "text string")
+    model = personal_data.learn_personal_data(corpus)
+    found = personal_data.find_personal_data(spark.createDataFrame(marked, "doc_id long, text string, personal boolean"), model).collect()
+    hits = [r["personal"] for r in found if r["spans"]]
+    assert sum(hits) >= 0.9 * 20 and sum(hits) >= 0.9 * len(hits)
+    assert all(r["certain"] == [] for r in found)
+
+
+def test_many_addresses_in_one_text(spark):
+    text = "ab@cd.ef " * 3000 + "7" * 300_000
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.certain_spans(F.col("text")).alias("spans")).first()["spans"]
+    assert [(s["start"], s["end"]) for s in found] == [(9 * i, 9 * i + 8) for i in range(3000)]
+
+
 def test_fingerprints(spark, documents):
     rows = [(1, "One. Two. Three.\nFour."), (2, "One. Two. Three.\nFive."), (3, None), (4, "One. Two. Three.\nFour.")]
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("f", fingerprints.fingerprint(F.col("text")))

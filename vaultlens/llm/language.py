@@ -135,8 +135,12 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
     Returns None where no row has both a text and a language.
     """
     labelled = documents.select(F.xxhash64(key_column).alias("key"), F.col(text_column).alias("text"), F.col(language_column).alias("language")).where("language is not null and text is not null")
+    # Only texts with a hash so small that twice as many are expected are put in order, however common a language is.
+    share = F.least(F.lit(1.0), 2 * TEXTS_PER_LANGUAGE / F.col("n"))
+    sizes = labelled.groupBy("language").agg(F.count("*").alias("n"))
+    likely = labelled.select("key", "language").join(sizes, "language").where(F.col("key").cast("double") <= 2.0**64 * share - 2.0**63)
     first = Window.partitionBy("language").orderBy("key")
-    chosen = labelled.select("key", "language").withColumn("place", F.row_number().over(first)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    chosen = likely.withColumn("place", F.row_number().over(first)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     gap = F.greatest(F.lit(WINDOW), F.length("text") / WINDOWS_PER_TEXT)
     cut = F.filter(F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_TEXT - 1)), lambda i: F.col("text").substr((i * gap).cast("int") + 1, F.lit(WINDOW))), lambda w: w != "")
     rows = labelled.join(F.broadcast(chosen.select("key", "language").distinct()), ["key", "language"]).select("key", "language", F.explode(cut).alias("window")).collect()

@@ -20,7 +20,7 @@ KINDS = ("email", "ip", "card", "phone")
 # the look-behind let an address begin only at the start of a run or right after a match.
 _PATTERNS = (
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     r"[0-9](?:[ -]?[0-9])++",
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
@@ -28,9 +28,11 @@ _CANDIDATES = (
     r"(?<![^\s@])[^\s@]++@[^\s@]++",
     r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+",
 )
+# Two to four digits at a time, as people write numbers to be dialled, with or without the country's code.
+_GROUPED = r"^\+?[0-9(]{1,5}(?:[ ().-]+[0-9]{2,4}){2,}$"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# Words before a candidate that hint at what it is.
+# Words before a candidate that hint at what it is. All but the last kind speak for personal data.
 _HINTS = (
     "(?i)(?:phone|tel|call|fax|mobile|cell|whatsapp)",
     "(?i)(?:card|visa|mastercard|payment|iban|account)",
@@ -38,9 +40,13 @@ _HINTS = (
     "(?i)(?:order|invoice|version|isbn|page|serial|part)",
 )
 
+# Places of the supporting hints among the features.
+_SUPPORT = range(7, 10)
+
 # Share of held-out candidates above the threshold that must be personal data.
 PRECISION = 0.99
 _CONTEXT = 24
+_BLOCK = 128
 _MARK = "\u0001"
 
 
@@ -54,7 +60,7 @@ def _matches(text: Column, pattern: str) -> Column:
     """All matches from left to right: start, end (code points), value and the text before."""
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit("\u0002")), pattern, f"{_MARK}$0{_MARK}")
     empty = "cast(array() as array<struct<start:int,end:int,value:string,before:string>>)"
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.expr(empty).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array(F.expr(empty)).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece)
@@ -66,7 +72,19 @@ def _matches(text: Column, pattern: str) -> Column:
             F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"),
         )
 
-    found = F.aggregate(F.split(marked, _MARK), start, step, lambda state: state["found"])
+    def add(state: Column, block: Column) -> Column:
+        """Matches are collected by blocks, so that the list of all isn't copied for each of them."""
+        fresh = F.struct(state["at"].alias("at"), state["inside"].alias("inside"), state["before"].alias("before"), F.expr(empty).alias("found"))
+        return F.aggregate(
+            block, fresh, step, lambda s: F.struct(s["at"].alias("at"), s["inside"].alias("inside"), s["before"].alias("before"), F.concat(state["found"], F.array(s["found"])).alias("found"))
+        )
+
+    def blocks(pieces: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(_BLOCK)), lambda i: F.slice(pieces, i, _BLOCK))
+
+    # The pieces are an argument of a function, so that the text is split once and not for every block.
+    blocked = F.flatten(F.transform(F.array(F.split(marked, _MARK)), blocks))
+    found = F.aggregate(blocked, start, add, lambda state: F.flatten(state["found"]))
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.expr(empty))
 
 
@@ -124,9 +142,9 @@ def _candidates(text: Column) -> Column:
             F.array(
                 F.contains(value, F.lit("@")).cast("int"),
                 F.regexp_like(value, F.lit(r"@[A-Za-z0-9-]+\.[A-Za-z]")).cast("int"),
-                F.startswith(value, F.lit("+")).cast("int"),
-                F.least(F.length(digits), F.lit(20)),
-                F.least(F.length(value) - F.length(digits), F.lit(9)),
+                F.regexp_like(value, F.lit(_GROUPED)).cast("int"),
+                F.when(F.length(digits) < 9, 0).when(F.length(digits) <= 15, 1).otherwise(2),
+                F.least(F.length(F.regexp_replace(value, "[0-9+]", "")), F.lit(2)),
                 F.least(F.length(F.regexp_replace(value, "[^.]", "")), F.lit(4)),
                 _is_card(value).cast("int"),
                 *hints,
@@ -145,7 +163,9 @@ def _overlaps(span: Column, spans: Column) -> Column:
 def learn_personal_data(documents: DataFrame, text_column: str = "text") -> PersonalDataModel:
     """Learn from all documents which candidates are personal data, from counts per feature set.
 
-    Half of the texts, by hash, train the trees; the others set the threshold, the lowest with at
+    The certain spans are the examples for it; what makes them certain, such as the + of phone numbers, is no
+    feature. Other candidates are examples against it, but not where the words before them speak for
+    personal data: those are left for the trees to judge. Half of the texts, by hash, train the trees; the others set the threshold, the lowest with at
     least ``PRECISION``.
     """
     text = F.col("text")
@@ -154,6 +174,7 @@ def learn_personal_data(documents: DataFrame, text_column: str = "text") -> Pers
         .where(_worth_reading(text))
         .select(F.pmod(F.xxhash64("text"), F.lit(2)).alias("part"), certain_spans(text).alias("certain"), F.explode(_candidates(text)).alias("one"))
         .select("part", "one.features", _overlaps(F.col("one"), F.col("certain")).cast("int").alias("personal"))
+        .where((F.col("personal") == 1) | (F.greatest(*(F.col("features")[i] for i in _SUPPORT)) == 0))
     )
     counted = found.groupBy("part", "features").agg(F.sum("personal").alias("positive"), F.count("*").alias("n")).collect()
     rows = sorted((r["part"], tuple(r["features"]), r["positive"], r["n"]) for r in counted)
@@ -177,7 +198,7 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel, text_colu
     found = documents.withColumn("certain", certain_spans(text))
 
     def kind(features: Column) -> Column:
-        return F.when(features[0] == 1, 0).when(features[5] == 3, 1).when((features[6] == 1) | (features[3] > 15), 2).otherwise(3)
+        return F.when(features[0] == 1, 0).when(features[5] == 3, 1).when((features[6] == 1) | (features[3] == 2), 2).otherwise(3)
 
     likely = F.filter(
         _candidates(text),
