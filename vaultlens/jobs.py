@@ -24,6 +24,7 @@ from vaultlens.plans import (
     risk,
     stays,
     tasks,
+    workflow,
 )
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
 from vaultlens.sources import sinks
@@ -254,6 +255,26 @@ def correction_reentries(spark: SparkSession, location: str) -> DataFrame:
     return episodes.correction_reentries(load_vault(spark, location))
 
 
+def status_at_revision(spark: SparkSession, location: str) -> DataFrame:
+    """The workflow status of each file at each of its dated revisions, to find files changed after approval."""
+    return workflow.status_at_revision(load_vault(spark, location))
+
+
+def workflow_map(spark: SparkSession, location: str) -> DataFrame:
+    """Steps between workflow statuses with their number and median days, to see where work loops or stalls."""
+    return workflow.workflow_map(load_vault(spark, location))
+
+
+def peak_correction_load(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """The most files each project ever had in correction at one moment, and when."""
+    return workflow.peak_correction_load(load_vault(spark, location), as_of)
+
+
+def correction_survival(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """The chance that a correction lasts longer than each number of days, per project and over all."""
+    return workflow.correction_survival(load_vault(spark, location), as_of)
+
+
 def correction_backlog_history(spark: SparkSession, location: str) -> DataFrame:
     """Files in correction and overdue per project at the start of every month."""
     return episodes.correction_backlog_history(load_vault(spark, location))

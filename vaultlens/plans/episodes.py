@@ -111,7 +111,7 @@ def correction_backlog_history(
     )
 
 
-_MOVES = """entered AS (
+ENTERED_STATUSES_CTES = """entered AS (
     SELECT DISTINCT m.document_id, m.transition_nr, m.status_id IN (
                SELECT status_id FROM v_statuses WHERE enabled = 1 AND lower(name) LIKE '%корректировка%') AS correcting
     FROM v_move_statuses m
@@ -126,7 +126,7 @@ starts AS (
     WHERE correcting AND NOT before
 )"""
 
-CORRECTION_EPISODES_SQL = with_ctes(_MOVES) + f"""SELECT r.*, b.ts AS start_ts, e.ts AS end_ts,
+CORRECTION_EPISODES_SQL = with_ctes(ENTERED_STATUSES_CTES) + f"""SELECT r.*, b.ts AS start_ts, e.ts AS end_ts,
        CASE WHEN r.end_nr IS NULL THEN {age_days('b.ts')} ELSE {age_days('b.ts', 'CAST(e.ts AS DATE)')} END AS days
 FROM (
     SELECT s.document_id, s.start_nr, min(n.transition_nr) AS end_nr
@@ -138,7 +138,7 @@ LEFT JOIN times b ON b.document_id = r.document_id AND b.transition_nr = r.start
 LEFT JOIN times e ON e.document_id = r.document_id AND e.transition_nr = r.end_nr
 """
 
-CORRECTION_REENTRIES_SQL = with_ctes(_MOVES) + """SELECT d.document_id, d.filename, r.reentries, r.last_nr, t.ts AS last_ts
+CORRECTION_REENTRIES_SQL = with_ctes(ENTERED_STATUSES_CTES) + """SELECT d.document_id, d.filename, r.reentries, r.last_nr, t.ts AS last_ts
 FROM (
     SELECT document_id, count(*) - 1 AS reentries, max(start_nr) AS last_nr FROM starts GROUP BY document_id
 ) r
@@ -147,7 +147,7 @@ LEFT JOIN times t ON t.document_id = r.document_id AND t.transition_nr = r.last_
 WHERE r.reentries > 0
 """
 
-CORRECTION_BACKLOG_HISTORY_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, _MOVES) + f"""SELECT
+CORRECTION_BACKLOG_HISTORY_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, ENTERED_STATUSES_CTES) + f"""SELECT
     CAST(s.moment AS DATE) AS month, p.project_id, p.project_name, count(*) AS in_correction,
     count(*) FILTER (WHERE date_diff('day', CAST(s.ts AS DATE), CAST(s.moment AS DATE)) > 1) AS overdue
 FROM (
