@@ -20,10 +20,13 @@ from vaultlens.plans import (
     episodes,
     hierarchy,
     history,
+    people,
     quality,
     risk,
+    rollup,
     stays,
     tasks,
+    words,
     workflow,
 )
 from vaultlens.settings import GRACE_DAYS, RUN_AS_OF
@@ -275,6 +278,31 @@ def correction_survival(spark: SparkSession, location: str, as_of=RUN_AS_OF) ->
     return workflow.correction_survival(load_vault(spark, location), as_of)
 
 
+def folder_rollup(spark: SparkSession, location: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Files, overdue corrections and outdated drawings of every folder with all its subfolders."""
+    return rollup.folder_rollup(load_vault(spark, location), as_of)
+
+
+def misspelt_designations(spark: SparkSession, location: str) -> DataFrame:
+    """Companion documents that miss their drawing by one typing slip, with the designation probably meant."""
+    return words.misspelt_designations(load_vault(spark, location))
+
+
+def correction_reason_words(spark: SparkSession, location: str) -> DataFrame:
+    """Words of revision comments that go with files returning to correction."""
+    return words.correction_reason_words(load_vault(spark, location))
+
+
+def revision_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Working sessions of every user: runs of revisions without a long pause."""
+    return people.revision_sessions(load_vault(spark, location))
+
+
+def key_reviewers(spark: SparkSession, location: str) -> DataFrame:
+    """The people through whose hands most files pass, to see whose absence would hold up the work."""
+    return people.key_reviewers(load_vault(spark, location))
+
+
 def correction_backlog_history(spark: SparkSession, location: str) -> DataFrame:
     """Files in correction and overdue per project at the start of every month."""
     return episodes.correction_backlog_history(load_vault(spark, location))
