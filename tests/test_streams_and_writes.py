@@ -117,23 +117,56 @@ def test_clean_load_counts_add_up(spark, location, tmp_path):
     assert clean.count() == counts["v_transitions"].kept
 
 
-def test_a_stream_resumes_and_fails_without_its_state(spark, tmp_path):
-    source, state, checkpoint = (str(tmp_path / name) for name in ("source", "state", "checkpoint"))
+def test_a_stream_resumes(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "source"), str(tmp_path / "checkpoint")
     schema = SCHEMAS["v_user_revs"]
+    (tmp_path / "source").mkdir()
 
     def arrive(revisions):
         spark.createDataFrame(revisions, schema).coalesce(1).write.mode("append").parquet(source)
 
-    def run(state_path):
-        found = incremental.maintain_last_revisions(spark.readStream.schema(schema).parquet(source), state_path, checkpoint)
+    def run():
+        found = incremental.maintain_last_revisions(spark.readStream.schema(schema).parquet(source), checkpoint)
         return sorted(tuple(r) for r in found.collect())
 
     early, late = gv.ts("2026-01-01 10:00:00"), gv.ts("2026-02-01 10:00:00")
-    arrive([])
-    assert run(state) == []
+    assert run() == []
     arrive([(1, late), (1, early), (2, None)])
-    assert run(state) == [(1, late, 2), (2, None, 1)] == run(state)
+    assert run() == [(1, late, 2), (2, None, 1)] == run()
     arrive([(1, early), (2, early)])
-    assert run(state) == [(1, late, 3), (2, early, 2)]
-    with pytest.raises(incremental.MissingStateError, match="no state of batch"):
-        run(str(tmp_path / "elsewhere"))
+    assert run() == [(1, late, 3), (2, early, 2)]
+
+
+def test_latest_moves_of_a_busy_file(spark, tmp_path):
+    """Numbers beyond one block, large user ids beside missing ones, and a lower number that comes late."""
+    source, checkpoint = str(tmp_path / "source"), str(tmp_path / "checkpoint")
+    schema = SCHEMAS["v_transitions"]
+    day, user = gv.ts("2026-01-01 10:00:00.123456"), 2**62 + 1
+
+    def latest(moves):
+        spark.createDataFrame(moves, schema).coalesce(1).write.mode("append").parquet(source)
+        return rows(incremental.maintain_latest_transitions(spark.readStream.schema(schema).parquet(source), checkpoint))
+
+    assert latest([(1, 9000, day, user), (1, 9000, None, None), (1, 5, day, 1), (2, None, day, 1)]) == rows_of((1, 9000, day, user), (1, 9000, None, None))
+    assert latest([(1, 8999, day, 1), (1, 9000, day, user)]) == rows_of((1, 9000, day, user), (1, 9000, day, user), (1, 9000, None, None))
+    assert latest([(1, 20000, day, 3)]) == rows_of((1, 20000, day, 3))
+
+
+def rows_of(*expected):
+    return sorted(expected, key=repr)
+
+
+def test_alerts_come_with_time_and_go_with_late_moves(spark, tmp_path):
+    """The file enters correction on 1 September and is overdue from 3 September on."""
+    entered = gv.ts("2026-09-01 12:00:00")
+    made = {"v_documents": [(1, "a.sldprt", 1, 0)], "v_transitions": [(1, 1, entered, 7)], "v_variable_values": [(47, 1, 1, "Петров")]}
+    location = gv.write(spark, str(tmp_path / "vault"), {**gv.ROWS, **made})
+    write_in_parts(spark, location, "v_move_statuses", [[(1, 1, 1), (1, 2, 5)]])
+    alerts = lambda as_of: rows(jobs.overdue_alert_stream(spark, location, as_of=as_of))
+    assert alerts("2026-09-02 23:59:59") == []
+    alert = (1, 1, "a.sldprt", "Петров", entered, gv.ts("2026-09-03 00:00:00"))
+    assert alerts("2026-09-03 00:00:00") == [alert] == alerts("2026-10-01 09:00:00")
+    write_in_parts(spark, location, "v_transitions", [[(1, 2, gv.ts("2026-09-03 00:00:01"), 7)]])
+    assert alerts("2026-10-01 09:00:00") == [alert]
+    write_in_parts(spark, location, "v_transitions", [[(1, 2, gv.ts("2026-09-03 00:00:00"), 7)]])
+    assert alerts("2026-10-01 09:00:00") == []

@@ -577,23 +577,20 @@ def project_backlog_trend(
 # all new files in one batch.
 
 
-def _stream_dirs(spark: SparkSession, location: str, name: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", _place(location), name)
-    return f"{base}/state", f"{base}/checkpoint"
+def _checkpoint(spark: SparkSession, location: str, name: str) -> str:
+    return work_path(spark, "streams", _place(location), name, "query")
 
 
 def latest_transition_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest moves per document, kept from workflow moves arriving as a stream."""
-    state, checkpoint = _stream_dirs(spark, location, "latest_transition")
     moves = stream_table(spark, location, "v_transitions", files_per_batch)
-    return incremental.maintain_latest_transitions(moves, state, checkpoint)
+    return incremental.maintain_latest_transitions(moves, _checkpoint(spark, location, "latest_transition"))
 
 
 def last_revision_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest revision date and count per document, kept from a stream of revisions."""
-    state, checkpoint = _stream_dirs(spark, location, "revision_dates")
     revs = stream_table(spark, location, "v_user_revs", files_per_batch)
-    return incremental.maintain_last_revisions(revs, state, checkpoint)
+    return incremental.maintain_last_revisions(revs, _checkpoint(spark, location, "revision_dates"))
 
 
 def overdue_corrections_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int | None = None) -> DataFrame:
@@ -609,3 +606,12 @@ def outdated_drawings_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF
     last = last_revision_stream(spark, location, files_per_batch)
     vault = load_vault(spark, location).replace(user_revs=last.selectExpr("document_id", "last_ts AS ts"))
     return drawings.outdated_drawings(vault, as_of=as_of)
+
+
+def overdue_alert_stream(spark: SparkSession, location: str, as_of=RUN_AS_OF, files_per_batch: int | None = None) -> DataFrame:
+    """One alert for each file in correction that became overdue by ``as_of``, from workflow moves arriving as
+    a stream. Time alone raises alerts: a later ``as_of`` finds more of them without new moves."""
+    moves = stream_table(spark, location, "v_transitions", files_per_batch)
+    first = incremental.maintain_first_moves(moves, _checkpoint(spark, location, "first_moves"))
+    vault = load_vault(spark, location).replace(transitions=first)
+    return workflow.overdue_alerts(vault, as_of)

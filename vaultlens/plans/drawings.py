@@ -237,7 +237,8 @@ def companions_without_drawing(vault: Vault, **params) -> DataFrame:
     carries the designation, ``undated drawing`` when none of those has a date."""
     key_length = params.get("key_length", DESIGNATION_LENGTH)
     staged = materialize(staged_candidates(vault, **params))
-    newest = newest_related(vault.documents, vault.user_revs, key_length).select(
+    suffix = like_regex(params.get("drawing_suffix", DRAWING_SUFFIX))
+    newest = newest_related(vault.documents, vault.user_revs, key_length, suffix).select(
         "designation", "drawings", "drawing_ts"
     )
     rows = staged.select(

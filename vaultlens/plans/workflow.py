@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from vaultlens.functions.dates import as_of_column, days_between
 from vaultlens.operators.filters import exclude_names, live
 from vaultlens.operators.folders import project_level, project_links
+from vaultlens.operators.lookups import with_attribute
 from vaultlens.operators.running import running_max, running_sum
 from vaultlens.plans.episodes import CORRECTION_EPISODES_SQL, ENTERED_STATUSES_CTES, correction_episodes, entered_statuses
 from vaultlens.plans.stays import with_neighbours, workflow_steps
-from vaultlens.plans.vault_sql import AS_OF, PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, with_ctes
-from vaultlens.settings import CORRECTION_EXCLUSIONS, CORRECTION_STATUS, PROJECTS_ANCHOR
+from vaultlens.plans.vault_sql import AS_OF, DESIGNER_CTE, PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, with_ctes
+from vaultlens.settings import CORRECTION_EXCLUSIONS, CORRECTION_STATUS, DESIGNER_ATTRIBUTE, GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
 
 
@@ -102,6 +103,32 @@ def correction_survival(vault: Vault, as_of=None, status_like: str = CORRECTION_
     return at_risk.select("project_id", "days", "at_risk", "closed", still_open.alias("still_open"))
 
 
+def overdue_alerts(
+    vault: Vault,
+    as_of=None,
+    grace_days: int = GRACE_DAYS,
+    status_like: str = CORRECTION_STATUS,
+    exclude: tuple[str, ...] = CORRECTION_EXCLUSIONS,
+    attribute: str = DESIGNER_ATTRIBUTE,
+) -> DataFrame:
+    """One alert for each move into correction at which a file still stood when it became overdue.
+
+    A move falls due at midnight, when it is more than ``grace_days`` days old. It raises an alert if that
+    is no later than the run time and the file has made no higher-numbered move until then.
+    """
+    files = exclude_names(live(vault.documents), "filename", exclude).select("document_id", "filename")
+    moves = entered_statuses(vault, status_like).join(workflow_steps(vault), ["document_id", "transition_nr"]).join(files.select("document_id"), "document_id")
+    due = F.date_add(F.to_date("ts"), grace_days + 1).cast("timestamp_ntz")
+    waiting = moves.where("correcting").select("document_id", "transition_nr", F.col("ts").alias("moved_ts"), due.alias("due_ts"))
+    waiting = waiting.where(F.col("due_ts") <= as_of_column(as_of))
+    events = moves.select("document_id", "ts", "transition_nr").union(waiting.select("document_id", "due_ts", F.lit(None).cast("int")))
+    events = events.groupBy("document_id", "ts").agg(F.max("transition_nr").alias("number"))
+    standing = running_max(events, ["document_id"], "ts", "number").select("document_id", F.col("ts").alias("due_ts"), F.col("number_now").alias("transition_nr"))
+    alerts = waiting.join(standing, ["document_id", "due_ts", "transition_nr"]).join(files, "document_id")
+    alerts = with_attribute(alerts, vault.variable_values, vault.variables, attribute, "designer")
+    return alerts.select("document_id", "transition_nr", "filename", "designer", "moved_ts", "due_ts")
+
+
 _DATED_MOVES_CTE = """dated AS (
     SELECT m.document_id, m.transition_nr, m.status_id, t.ts
     FROM (SELECT DISTINCT * FROM v_move_statuses WHERE status_id IS NOT NULL) m
@@ -175,3 +202,18 @@ CORRECTION_SURVIVAL_SQL = with_ctes(PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, _CURVE
     WHERE o.project_id IS NOT DISTINCT FROM c.project_id AND o.days <= c.days) AS still_open
 FROM curves c
 """
+
+OVERDUE_ALERTS_SQL = with_ctes(DESIGNER_CTE, ENTERED_STATUSES_CTES) + f"""SELECT m.document_id, m.transition_nr, d.filename, a.value AS designer, m.ts AS moved_ts, m.due_ts
+FROM (
+    SELECT e.*, t.ts, CAST(CAST(t.ts AS DATE) + 2 AS TIMESTAMP) AS due_ts
+    FROM entered e JOIN times t ON t.document_id = e.document_id AND t.transition_nr = e.transition_nr
+) m
+JOIN v_documents d ON d.document_id = m.document_id
+LEFT JOIN designer a ON a.document_id = m.document_id
+WHERE m.correcting AND m.due_ts <= {AS_OF} AND d.deleted = 0
+  AND lower(d.filename) NOT LIKE '%^игт.%' AND lower(d.filename) NOT LIKE 'элемент%'
+  AND lower(d.filename) NOT LIKE 'sheet%' AND lower(d.filename) NOT LIKE '%^копия%'
+  AND NOT EXISTS (
+      SELECT 1 FROM entered h JOIN times t ON t.document_id = h.document_id AND t.transition_nr = h.transition_nr
+      WHERE h.document_id = m.document_id AND h.transition_nr > m.transition_nr AND t.ts <= m.due_ts)
+"""

@@ -1,126 +1,97 @@
-"""Incremental maintenance of the per-document history state from appended history files.
+"""What the reports need of the history, kept in the state of streaming queries.
 
-Workflow moves and dated revisions arrive as new Parquet files. Two small state tables are
-kept current from them:
-
-* the latest workflow moves of each document (the rows carrying its highest transition
-  number, ties and repeats kept), and
-* the latest revision date and revision count of each document.
-
-Both reports only need this state, never the full history, so they can be recomputed from
-the state tables and the static vault tables at any time.
-
-Each micro-batch writes a complete new version of its state table, also when that is empty, to
-``state/version=<batch id>``, starting from the version of the batch before. A batch that runs again
-after a failure has the same id and replaces its own version, so a restart never loses or doubles a
-row. Which files were consumed is kept in the streaming checkpoint next to the state; when the
-checkpoint has batches whose state is gone, the stream fails instead of starting from nothing.
+Workflow moves and dated revisions arrive as new Parquet files. Spark's own streaming state holds, for each
+file, what the reports need of them; its checkpoint also remembers which files were read, so a restart neither
+loses nor doubles a row. Each call reads what has arrived since the last one, stops, and returns the state as a
+table. The reports can be computed from it and the other vault tables at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
+import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vaultlens.operators.history import last_revision, latest_transitions
-from vaultlens.sources.workspace import file_system
+from vaultlens.operators.history import latest_transitions
 
+# A file with very many moves is kept in blocks of so many move numbers, each in a group of its own.
+_BLOCK = 4096
 
-class MissingStateError(RuntimeError):
-    """The checkpoint lists a finished batch whose state table is gone."""
 
+def advance(updates: DataFrame, checkpoint: str) -> DataFrame | None:
+    """Let the streaming query behind ``updates`` read all that has arrived, then return its state as key and value.
 
-def version_path(path: str, version: int) -> str:
-    """The folder of one version of the state table at ``path``."""
-    return f"{path}/version={version}"
+    None when nothing has ever arrived.
+    """
+    query = updates.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return read_state(updates.sparkSession, checkpoint)
 
 
-def read_version(spark: SparkSession, path: str, schema: StructType, version: int) -> DataFrame:
-    """The state after batch ``version``; an empty table before the first batch, which is 0."""
-    if version < 0:
-        return spark.createDataFrame([], schema)
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(version_path(path, version))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        return spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
             raise
-        raise MissingStateError(f"no state of batch {version} at {path}; restore it or start with a new checkpoint") from error
+        return None
 
 
-def last_batch(spark: SparkSession, checkpoint: str) -> int:
-    """The id of the last finished batch of a streaming checkpoint, -1 when there is none."""
-    files, commits = file_system(spark, f"{checkpoint}/commits")
-    if not files.exists(commits):
-        return -1
-    names = [status.getPath().getName() for status in files.listStatus(commits)]
-    return max((int(name) for name in names if name.isdigit()), default=-1)
+def _table(spark: SparkSession, state: DataFrame | None, schema: StructType) -> DataFrame:
+    """The key and value columns of a state under the names of ``schema``."""
+    if state is None:
+        return spark.createDataFrame([], schema)
+    return state.select("key.*", "value.*").toDF(*schema.names)
 
 
-def merge_latest_transitions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New latest-move state from the old state and a batch of moves.
+def maintain_last_revisions(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Each document's latest revision date and number of revisions (``document_id, last_ts, revisions``)."""
+    held = stream.groupBy("document_id").agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("revisions"))
+    schema = StructType([stream.schema["document_id"], StructField("last_ts", stream.schema["ts"].dataType), StructField("revisions", LongType())])
+    return _table(stream.sparkSession, advance(held, checkpoint), schema)
 
-    The batch is reduced to its own latest moves first (a partial group limit per map
-    task, so a hot document does not reach one reducer with all of its rows); the union
-    with the state is reduced again. A higher number replaces a document's rows, an equal
-    number adds rows, repeated arrivals are kept as often as they arrived.
-    """
-    return latest_transitions(state.unionByName(latest_transitions(batch)))
 
+def maintain_first_moves(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """When each document first reached each move number (``document_id, transition_nr, ts``)."""
+    held = stream.where("transition_nr IS NOT NULL").groupBy("document_id", "transition_nr").agg(F.min("ts").alias("ts"))
+    schema = StructType([stream.schema[name] for name in ("document_id", "transition_nr", "ts")])
+    return _table(stream.sparkSession, advance(held, checkpoint), schema)
 
-def merge_last_revisions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New revision dates and counts from the old ones and a batch of dated revisions."""
-    return state.unionByName(last_revision(batch)).groupBy("document_id").agg(
-        F.max("last_ts").alias("last_ts"), F.sum("revisions").alias("revisions")
-    )
+
+def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the rows with the highest number: a higher one replaces them, an equal one adds to them."""
+    number, rows = state.get if state.exists else (None, [])
+    for batch in batches:
+        highest = int(batch["transition_nr"].max())
+        if number is None or highest > number:
+            number, rows = highest, []
+        if highest == number:
+            rows = [*rows, *batch.loc[batch["transition_nr"] == number, "row"]]
+    state.update((number, [list(row) for row in rows]))
+    yield pd.DataFrame({"document_id": []})
 
 
-def run_state_stream(
-    stream: DataFrame,
-    state_path: str,
-    checkpoint: str,
-    schema: StructType,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Run ``stream`` over all available input, folding each micro-batch into the state
-    table at ``state_path`` with ``merge(state, batch)``; then stop and return the state.
+def maintain_latest_transitions(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Each document's moves with its highest transition number, with the columns of ``stream``.
 
-    Calling this again resumes after the last finished batch and only processes files that
-    arrived since. Of the versions that one run writes, it leaves the last two.
+    Ties are kept, and repeated rows as often as they arrived.
     """
-    spark = stream.sparkSession
-    read_version(spark, state_path, schema, last_batch(spark, checkpoint))
-    written: list[int] = []
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        state = read_version(spark, state_path, schema, batch_id - 1)
-        merge(state, batch).write.mode("overwrite").parquet(version_path(state_path, batch_id))
-        written.append(batch_id)
-        if len(written) > 2:
-            files, folder = file_system(spark, version_path(state_path, written.pop(0)))
-            files.delete(folder, True)
-
-    query = (
-        stream.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    others = [name for name in stream.columns if name not in ("document_id", "transition_nr")]
+    # As text, since pandas would turn numbers with gaps into floating-point ones.
+    moves = stream.where("document_id IS NOT NULL AND transition_nr IS NOT NULL").select(
+        "document_id", "transition_nr", F.floor(F.col("transition_nr") / _BLOCK).alias("block"), F.array(*(F.col(c).cast("string") for c in others)).alias("row")
     )
-    query.awaitTermination()
-    return read_version(spark, state_path, schema, last_batch(spark, checkpoint))
-
-
-def maintain_latest_transitions(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
-    """Keep each document's latest moves from a stream of moves; return the final state."""
-    return run_state_stream(stream, state_path, checkpoint, stream.schema, merge_latest_transitions)
-
-
-def maintain_last_revisions(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
-    """Keep each document's latest revision date and revision count from a stream of
-    dated revisions; return the final state (``document_id, last_ts, revisions``)."""
-    last_ts = StructField("last_ts", stream.schema["ts"].dataType)
-    schema = StructType([stream.schema["document_id"], last_ts, StructField("revisions", LongType())])
-    return run_state_stream(stream, state_path, checkpoint, schema, merge_last_revisions)
+    held = moves.groupBy("document_id", "block").applyInPandasWithState(
+        _keep_latest, "document_id long", "transition_nr int, rows array<array<string>>", "update", GroupStateTimeout.NoTimeout
+    )
+    state = advance(held, checkpoint)
+    if state is None:
+        return stream.sparkSession.createDataFrame([], stream.schema)
+    rows = state.select("key.document_id", "value.groupState.transition_nr", F.explode("value.groupState.rows").alias("row"))
+    columns = [F.col("row")[i].cast(stream.schema[name].dataType).alias(name) for i, name in enumerate(others)]
+    return latest_transitions(rows.select("document_id", "transition_nr", *columns).select(stream.columns))
