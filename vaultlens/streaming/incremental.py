@@ -63,31 +63,30 @@ def maintain_first_moves(stream: DataFrame, checkpoint: str) -> DataFrame:
     return _table(stream.sparkSession, advance(held, checkpoint), schema)
 
 
-def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the rows with the highest number: a higher one replaces them, an equal one adds to them."""
-    number, rows = state.get if state.exists else (None, [])
-    for batch in batches:
-        highest = int(batch["transition_nr"].max())
-        if number is None or highest > number:
-            number, rows = highest, []
-        if highest == number:
-            rows = [*rows, *batch.loc[batch["transition_nr"] == number, "row"]]
-    state.update((number, [list(row) for row in rows]))
-    yield pd.DataFrame({"document_id": []})
-
-
 def maintain_latest_transitions(stream: DataFrame, checkpoint: str) -> DataFrame:
     """Each document's moves with its highest transition number, with the columns of ``stream``.
 
     Ties are kept, and repeated rows as often as they arrived.
     """
+    def keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Keep the rows with the highest number: a higher one replaces them, an equal one adds to them."""
+        number, rows = state.get if state.exists else (None, [])
+        for batch in batches:
+            highest = int(batch["transition_nr"].max())
+            if number is None or highest > number:
+                number, rows = highest, []
+            if highest == number:
+                rows = [*rows, *batch.loc[batch["transition_nr"] == number, "row"]]
+        state.update((number, [list(row) for row in rows]))
+        yield pd.DataFrame({"document_id": []})
+
     others = [name for name in stream.columns if name not in ("document_id", "transition_nr")]
     # As text, since pandas would turn numbers with gaps into floating-point ones.
     moves = stream.where("document_id IS NOT NULL AND transition_nr IS NOT NULL").select(
         "document_id", "transition_nr", F.floor(F.col("transition_nr") / _BLOCK).alias("block"), F.array(*(F.col(c).cast("string") for c in others)).alias("row")
     )
     held = moves.groupBy("document_id", "block").applyInPandasWithState(
-        _keep_latest, "document_id long", "transition_nr int, rows array<array<string>>", "update", GroupStateTimeout.NoTimeout
+        keep_latest, "document_id long", "transition_nr int, rows array<array<string>>", "update", GroupStateTimeout.NoTimeout
     )
     state = advance(held, checkpoint)
     if state is None:
