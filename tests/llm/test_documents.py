@@ -98,6 +98,26 @@ def test_license_notices(spark):
     assert rows[0][1][notice["start"] : notice["end"]] == "Released under the MIT License"
 
 
+def test_related_licenses(spark):
+    """Notices as files have them, with small changes, next to relatives with nearly the same words."""
+    bsd = licenses._BSD_CONDITIONS
+    texts = {
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-SA-4.0": "This text is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under the Creative Commons Attribution 4.0 International License, see there.",
+        "GPL-2.0": "This file is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, you can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "BSD-2-Clause": bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR",
+        "BSD-3-Clause": bsd.replace("met: ", "met: * ") + licenses._BSD_NAMES + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR",
+    }
+    table = spark.createDataFrame([(name, f"First words. {text} And last ones.", "x") for name, text in texts.items()] + [("none", "", "x")], "doc_id string, text string, notices string")
+    found = {r["doc_id"]: [n["license"] for n in r["notices"]] for r in licenses.find_notices(table).collect()}
+    assert found == {name: [name] for name in texts} | {"none": []}
+    assert licenses.find_notices(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("between", [" ", " or so ", "\n* part: "])
 def test_repeated_license_notices(spark, between):
     rows = [(i, "Some words first. " + between.join([text] * 5) + " and more after it.") for i, (_, text) in enumerate(licenses.NOTICES)]

@@ -18,15 +18,55 @@ from vaultlens.llm.decontamination import _WORD, normal_words
 
 LEAST_COVERAGE = 0.8
 
-# License identifiers with the wording of their usual short notices.
+_GNU_HEADER = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version"
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# License identifiers with the wording of their usual notices.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", _BSD_CONDITIONS + "This software is provided by"),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + "This software is provided by"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
+    ("GPL-2.0", _GNU_HEADER.format("program", "General Public License", "2")),
+    ("GPL-3.0", _GNU_HEADER.format("program", "General Public License", "3")),
+    ("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU_HEADER.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU_HEADER.format("program", "Affero General Public License", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License") for short, name in _CREATIVE_COMMONS.items()),
+    *((f"CC-{short}-3.0", f"This work is licensed under a Creative Commons {name} 3.0 Unported License") for short, name in _CREATIVE_COMMONS.items()),
 )
 
 
@@ -115,7 +155,8 @@ def find_notices(
 
     Returns one row per row of ``documents``: id and notices, an array of license, coverage,
     start and end (characters of the original text) in order of place. Each place gets the
-    notice with the most aligned words. NULL and empty texts have none; repeated rows give
+    notice with the most aligned words after taking away those left over on both sides, so that a
+    notice isn't taken for a relative that lacks or has a few words. NULL and empty texts have none; repeated rows give
     repeated results.
     """
     known = [(name, words, _telling_words(words, coverage)) for name, text in notices if (words := normal_words(text))]
@@ -138,19 +179,21 @@ def find_notices(
                         done = pairs[-1][0]
                         copies.append((pairs[0][0], done, len(pairs)))
             # What lies between these copies has no other copy close by.
-            ends = [*(first for first, _, _ in copies), len(words)]
-            done, passed = -1, 0
+            apart, done, passed = list(copies), -1, 0
+            ends = [*(first for first, _, _ in apart), len(words)]
             for hit in own:
-                while passed < len(copies) and hit > copies[passed][1]:
-                    done, passed = max(done, copies[passed][1]), passed + 1
+                while passed < len(apart) and hit > apart[passed][1]:
+                    done, passed = max(done, apart[passed][1]), passed + 1
                 if hit <= done or hit >= ends[passed]:
                     continue
                 first = max(hit - reach, done + 1)
                 pairs = align(words[first : min(hit + reach, ends[passed])], notice)
                 if len(pairs) >= needed:
                     done = first + pairs[-1][0]
-                    found.append((-len(pairs), -len(pairs) / len(notice), first + pairs[0][0], done, name))
-            found += [(-n, -n / len(notice), first, last, name) for first, last, n in copies]
+                    copies.append((first + pairs[0][0], done, len(pairs)))
+            for first, last, n in copies:
+                left_over = len(notice) - n + last - first + 1 - n
+                found.append((left_over - n, -n / len(notice), first, last, name))
         if not found:
             return []
         taken: list[tuple] = []
