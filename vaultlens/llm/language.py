@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultlens.llm.words import text_blocks
+from vaultlens.sources.workspace import materialize
 
 WINDOW = 256
 FILTERS = 8  # of each width
@@ -137,7 +138,8 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
     labelled = documents.select(F.xxhash64(key_column).alias("key"), F.col(text_column).alias("text"), F.col(language_column).alias("language")).where("language is not null and text is not null")
     # Only texts with a hash so small that twice as many are expected are put in order, however common a language is.
     share = F.least(F.lit(1.0), 2 * TEXTS_PER_LANGUAGE / F.col("n"))
-    sizes = labelled.groupBy("language").agg(F.count("*").alias("n"))
+    # The counts are stored, so that Spark knows how few they are and doesn't deal the texts by language to join them.
+    sizes = materialize(labelled.groupBy("language").agg(F.count("*").alias("n")))
     likely = labelled.select("key", "language").join(sizes, "language").where(F.col("key").cast("double") <= 2.0**64 * share - 2.0**63)
     first = Window.partitionBy("language").orderBy("key")
     chosen = likely.withColumn("place", F.row_number().over(first)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
