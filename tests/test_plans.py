@@ -26,6 +26,14 @@ REPORTS = (
     "designer_turnaround",
     "outdated_drawings_by_designer",
     "overdue_changes",
+    "status_at_revision",
+    "workflow_map",
+    "peak_correction_load",
+    "correction_survival",
+    "folder_rollup",
+    "misspelt_designations",
+    "correction_reason_words",
+    "revision_sessions",
 )
 
 
