@@ -101,14 +101,14 @@ class WordTokenizer:
             ends = np.sort(np.concatenate([starts + lengths, cuts]))
             starts = np.sort(np.concatenate([starts, cuts]))
             lengths, of_text = ends - starts, np.searchsorted(starts, offsets)
-        hashes, example, word = np.unique(hash_words(data, starts, lengths), return_index=True, return_inverse=True)
+        hashes, first_at, word = np.unique(hash_words(data, starts, lengths), return_index=True, return_inverse=True)
         if len(self._hashes) + len(hashes) > REMEMBERED_WORDS:
             self._forget()
         at = np.searchsorted(self._hashes, hashes)
         known = at < len(self._hashes)
         known[known] = self._hashes[at[known]] == hashes[known]
         if not known.all():
-            new = example[~known]
+            new = first_at[~known]
             text = data.tobytes()
             self._learn(
                 hashes[~known],

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A pattern over host and path, such as ``||example.com/en/``, with its verdict.
+    """A pattern over host and path, such as ``||site.org/en/``, with its verdict.
 
     ``||`` at the start means this host or a subdomain, ``^`` a place where no letter or digit
     stands, ``*`` any text. Of the rules that fit, the highest ``rank`` wins, then the longest
@@ -45,7 +45,7 @@ class UrlRule:
 
 
 def site_rule(site: str, verdict: str) -> UrlRule:
-    """A rule for a host with its subdomains and a path prefix, written like ``example.com/en/``."""
+    """A rule for a host with its subdomains and a path prefix, written like ``site.org/en/``."""
     return UrlRule(f"||{site}", verdict, rank=1)
 
 
