@@ -2,7 +2,7 @@
 
 A file becomes overdue when it stays at its latest workflow move for more than the grace
 period. The history holds many finished stays: every move that was followed by the next
-numbered move. Each such stay is a labelled example (did it last more than ``grace_days``
+numbered move. Each such stay is a labelled case (did it last more than ``grace_days``
 calendar days?), and so is every latest move already older than the grace period. A
 logistic regression is fitted on those examples with Spark ML and then scores the files
 that are in a correction status but not yet overdue.

@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors "
-            "(for example on HDFS or object storage)"
+            "(such as one on HDFS or object storage)"
         )
     root = tempfile.mkdtemp(prefix="vaultlens-")
     sc.setCheckpointDir(root)
