@@ -35,6 +35,33 @@ def test_near_duplicates_in_blocks(documents, monkeypatch):
     assert sorted(near_duplicates.group_near_duplicates(documents).collect()) == whole
 
 
+def test_half_alike_chain_is_compared_in_proportion(spark, monkeypatch):
+    """Sets that share a band only with their neighbours form one chain of candidates."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 60)
+    none = spark.createDataFrame([], "node long, component long")
+    for length in (100, 400):
+        rows = [(i, 30, band, 60) for i in range(length) for band in (i, i + 1)]
+        placed = near_duplicates.between_groups(spark.createDataFrame(rows, "node long, size long, band long, total long"), none).collect()
+        together = {}
+        for r in placed:
+            together.setdefault((r["unit"], r["low"], r["high"]), set()).add(r["node"])
+        assert {(i, i + 1) for i in range(length - 1)} <= {tuple(sorted(group)) for group in together.values()}
+        assert len(placed) <= 4 * length
+
+
+def test_linked_sets_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 60)
+    banded = spark.createDataFrame([(i, 30, 7, 3000) for i in range(100)], "node long, size long, band long, total long")
+    linked = spark.createDataFrame([(i, 0) for i in range(100)], "node long, component long")
+    assert near_duplicates.between_groups(banded, linked).isEmpty()
+    placed = near_duplicates.between_groups(banded, linked.where("node != 50")).collect()
+    blocks = {}
+    for r in placed:
+        blocks.setdefault((r["low"], r["high"]), set()).add(r["node"])
+    assert set().union(*(nodes for nodes in blocks.values() if 50 in nodes)) == set(range(100))
+    assert len(placed) < 200
+
+
 def test_benchmark_windows(spark):
     item = " ".join(f"w{i}" for i in range(15))
     benchmark = spark.createDataFrame([("a", item), ("b", "Short Item!"), ("c", None), ("d", "")], "item_id string, text string")

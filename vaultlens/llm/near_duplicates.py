@@ -26,7 +26,7 @@ LEAST_SIMILARITY = 0.8
 BAND_ROWS = 5
 MISS_CHANCE = 1e-6
 
-# Shingles that one task compares; larger groups of candidates are compared block by block.
+# Shingles of a block; a task compares one block or two. Larger groups of candidates are split.
 BLOCK_SHINGLES = 4_000_000
 
 
@@ -125,6 +125,37 @@ def link_similar(ids: np.ndarray, sets: list[np.ndarray], bands: list[np.ndarray
     return links
 
 
+def in_common_bands(banded: DataFrame) -> DataFrame:
+    """Blocks for a first comparison: every set goes to one block of each of its two most common bands.
+
+    ``banded`` has node, size, band and the band's total size. Blocks are dealt anew in each band, so
+    that a large group of near copies becomes linked across blocks at two copies of each set.
+    """
+    bands = F.slice(F.sort_array(F.collect_list(F.struct("total", "band")), asc=False), 1, 2)
+    chosen = banded.groupBy("node").agg(bands.alias("chosen")).select("node", F.explode("chosen").alias("at")).select("node", "at.*")
+    block = F.pmod(F.hash("node", "band"), F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
+    return chosen.select("node", F.col("band").alias("unit"), block.alias("low"), block.alias("high"))
+
+
+def between_groups(banded: DataFrame, linked: DataFrame) -> DataFrame:
+    """Blocks that bring together all sets with a band in common that aren't linked yet.
+
+    ``linked`` has node and component of the links found so far. In each band the largest group
+    meets only the blocks of the others, never itself; bands within one group are left out.
+    """
+    named = linked.withColumnRenamed("component", "of")
+    named = materialize(banded.join(named, "node", "left").select("band", "node", "size", F.coalesce("of", "node").alias("of")))
+    held = named.groupBy("band", "of").agg(F.sum("size").alias("held"))
+    several = held.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("held", "of")).alias("main"), F.sum("held").alias("total"))
+    blocks = [F.ceil(size / BLOCK_SHINGLES).cast("int") for size in (F.col("main.held"), F.col("total") - F.col("main.held"))]
+    several = materialize(several.where("groups > 1").select("band", F.col("main.of").alias("main"), blocks[0].alias("own"), blocks[1].alias("rest")))
+    main = F.col("of") == F.col("main")
+    block = F.when(main, F.pmod(F.hash("node"), "own")).otherwise(F.col("own") + F.pmod(F.hash("node"), "rest"))
+    others = F.explode(F.sequence(F.when(main, F.col("own")).otherwise(0), F.col("own") + F.col("rest") - 1))
+    met = named.join(several, "band").select("node", F.col("band").alias("unit"), block.alias("block"), others.alias("other"))
+    return met.select("node", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def group_near_duplicates(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -140,8 +171,9 @@ def group_near_duplicates(
     linked with nothing. Repeated rows give repeated results; an id with several texts belongs to
     the groups of all of them, as one. Rows without an id are left out.
 
-    Equal sets are grouped first, so copies cost one comparison together. Candidate groups larger
-    than ``BLOCK_SHINGLES`` are compared in pairs of blocks.
+    Equal sets are grouped first, so copies cost one comparison together. Candidates that bands
+    chain into a group larger than ``BLOCK_SHINGLES`` are compared band by band: first a part of
+    each band, which links near copies, then only sets that are still apart.
     """
     percent, bands = round(100 * similarity), band_count(similarity)
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
@@ -162,18 +194,12 @@ def group_near_duplicates(
     classes = materialize(
         signed.where("n_shingles > 0").groupBy(*one_set).agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     )
-    members = classes.select("node", F.explode("bands").alias("band"))
-    shared = materialize(members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("band", "first"))
+    members = classes.select("node", "size", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.sum("size").alias("total"))
+    shared = materialize(shared.where("first != last").drop("last"))
     candidates = components(members.join(shared, "band").where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     candidates = materialize(candidates.join(classes, "node"))
 
-    blocks = candidates.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = candidates.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    # Each set meets all blocks of its group once: in the pair of its own block and the other.
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.select("component", "node", *one_set, "bands", "block", others.alias("other"))
-    placed = placed.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", *one_set, "bands")
-
     def sets_of(batches):
         for rows, data, offsets in text_blocks(batches):
             shingles, bounds = shingle_sets(data, offsets, shingle_words)
@@ -191,7 +217,22 @@ def group_near_duplicates(
         links = link_similar(group["node"].to_numpy(), [s.view(np.uint64) for s in group["shingles"]], list(group["bands"]), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = placed.join(sets, ["node", *one_set]).groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
+    def links_within(placed: DataFrame) -> DataFrame:
+        return placed.join(sets, ["node", *one_set]).groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long")
+
+    sizes = candidates.groupBy("component").agg(F.sum("size").alias("total"))
+    large = materialize(sizes.where(F.col("total") > BLOCK_SHINGLES).select("component"))
+    one_task = [F.col("component").alias("unit"), F.lit(0).alias("low"), F.lit(0).alias("high")]
+    whole = candidates.join(large, "component", "left_anti").select(*one_task, "node", *one_set, "bands")
+    if large.isEmpty():
+        links = links_within(whole)
+    else:
+        sets = materialize(sets)
+        crowded = materialize(candidates.join(large, "component").select("node", *one_set, "size", "bands"))
+        banded = materialize(crowded.select("node", "size", F.explode("bands").alias("band")).join(shared.drop("first"), "band"))
+        details = crowded.drop("size")
+        links = materialize(links_within(whole.unionByName(in_common_bands(banded).join(details, "node"))))
+        links = links.unionByName(links_within(between_groups(banded, components(links)).join(details, "node")))
     linked = components(links)
     grouped = classes.select(*one_set, "node").join(linked, "node", "left").select(*one_set, F.coalesce("component", "node").alias("component"))
     # Sets without shingles have no class; their documents stand alone.
