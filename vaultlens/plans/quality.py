@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultlens.sources.vault import TABLES, Vault, row_counts
+from vaultlens.sources.workspace import materialize, release
 
 # Tables whose rows refer to a document, and the history tables whose repeated rows a
 # clean load drops.
@@ -59,65 +62,53 @@ def vault_integrity_check(vault: Vault) -> DataFrame:
     return out
 
 
-def split_clean(vault: Vault, table: str) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantined)`` rows of ``table``.
-
-    Rows of document-keyed tables whose document is unknown, and folder links whose folder
-    is unknown, are quarantined; repeated rows of the history tables are dropped from the
-    clean rows. Other tables pass unchanged.
-    """
-    df = vault.table(table)
-    if table not in DOCUMENT_CHILDREN:
-        return df, df.limit(0)
-    flagged = df.join(
-        vault.documents.select("document_id").withColumn("__doc_ok", F.lit(True)), "document_id", "left"
-    )
-    bad = F.col("__doc_ok").isNull()
+def with_unknown(vault: Vault, table: str) -> DataFrame:
+    """Rows of a table that refers to documents, with whether their document, or the folder of a
+    folder link, is ``unknown``."""
+    rows = vault.table(table)
+    documents = vault.documents.select("document_id", F.lit(True).alias("has_document"))
+    found = rows.join(documents, "document_id", "left")
+    unknown = F.col("has_document").isNull()
     if table == "v_doc_folders":
-        flagged = flagged.join(
-            vault.folders.select("folder_id").withColumn("__folder_ok", F.lit(True)), "folder_id", "left"
-        )
-        bad = bad | F.col("__folder_ok").isNull()
-    flagged = flagged.withColumn("__bad", bad)
-    cols = df.columns
-    clean = flagged.where(~F.col("__bad")).select(*cols)
-    if table in HISTORY_TABLES:
-        clean = clean.distinct()
-    return clean, flagged.where(F.col("__bad")).select(*cols)
+        found = found.join(vault.folders.select("folder_id", F.lit(True).alias("has_folder")), "folder_id", "left")
+        unknown = unknown | F.col("has_folder").isNull()
+    return found.select(*rows.columns, unknown.alias("unknown"))
 
 
 def clean_load(vault: Vault, output: str) -> DataFrame:
     """Write a clean copy of every table to ``output/clean/<table>`` and the quarantined
     rows (as JSON, with their table name) to ``output/quarantine``, replacing earlier
-    outputs. Returns per table the rows kept, quarantined and dropped as repeats."""
+    outputs. Returns per table the rows kept, quarantined and dropped as repeats.
+
+    Rows that refer to an unknown document or folder are quarantined; repeated rows of the
+    history tables are dropped from the clean rows. Each table is joined to the documents once.
+    """
     spark = vault.documents.sparkSession
-    quarantine_parts = []
-    counts = []
+    checked = {table: materialize(with_unknown(vault, table)) for table in DOCUMENT_CHILDREN}
     for table in TABLES:
-        clean, bad = split_clean(vault, table)
+        clean = checked[table].where("not unknown").drop("unknown") if table in checked else vault.table(table)
+        clean = clean.distinct() if table in HISTORY_TABLES else clean
         clean.write.mode("overwrite").parquet(f"{output}/clean/{table}")
-        quarantine_parts.append(
-            bad.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
-        )
-    quarantine = quarantine_parts[0]
-    for part in quarantine_parts[1:]:
-        quarantine = quarantine.unionByName(part)
+    bad = [
+        rows.where("unknown").select(F.lit(table).alias("table_name"), F.to_json(F.struct(*rows.drop("unknown").columns)).alias("row"))
+        for table, rows in checked.items()
+    ]
+    quarantine = reduce(DataFrame.unionByName, bad)
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(f"{output}/quarantine")
+    for rows in checked.values():
+        release(rows)
     written_bad = (
         spark.read.schema("row string, table_name string")
         .parquet(f"{output}/quarantine")
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("quarantined"))
     )
+    counts = []
     for table in TABLES:
         kept = spark.read.parquet(f"{output}/clean/{table}").agg(F.count(F.lit(1)).alias("kept"))
         counts.append(kept.select(F.lit(table).alias("table_name"), "kept"))
-    kept_all = counts[0]
-    for part in counts[1:]:
-        kept_all = kept_all.unionByName(part)
-    read = row_counts(vault)
     return (
-        read.join(kept_all, "table_name")
+        row_counts(vault).join(reduce(DataFrame.unionByName, counts), "table_name")
         .join(written_bad, "table_name", "left")
         .select(
             "table_name",

@@ -18,6 +18,7 @@ from vaultlens.operators.lookups import attribute_values
 from vaultlens.plans.vault_sql import AS_OF, age_days
 from vaultlens.settings import DESIGNER_ATTRIBUTE, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
+from vaultlens.sources.workspace import materialize
 
 
 def workflow_steps(vault: Vault) -> DataFrame:
@@ -96,10 +97,13 @@ def designer_turnaround(vault: Vault, as_of=None, accuracy: int = 10000, attribu
     """Per designer (as stored): finished workflow stays of their live files, with the
     approximate median and 90th percentile of the stay in days. Files without a designer
     are left out. The quantiles are mergeable sketches, so a designer owning a large
-    share of the files is summarised without gathering their stays in one task."""
+    share of the files is summarised without gathering their stays in one task. The
+    designers are stored first, so that Spark can split the join for a file with very many stays."""
     stays = workflow_stay_lengths(vault, as_of).where(F.col("next_ts").isNotNull())
-    owners = live(vault.documents).select("document_id").join(
-        attribute_values(vault.variable_values, vault.variables, attribute, "designer"), "document_id"
+    owners = materialize(
+        live(vault.documents).select("document_id").join(
+            attribute_values(vault.variable_values, vault.variables, attribute, "designer"), "document_id"
+        )
     )
     q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
     return (
