@@ -152,6 +152,21 @@ def test_latest_moves_of_a_busy_file(spark, tmp_path):
     assert latest([(1, 20000, day, 3)]) == rows_of((1, 20000, day, 3))
 
 
+def test_latest_moves_of_many_files_share_groups(spark, tmp_path):
+    """A group of state for each file would make Python start once for each of them."""
+    source, checkpoint = str(tmp_path / "source"), str(tmp_path / "checkpoint")
+    schema, files = SCHEMAS["v_transitions"], 20_000
+
+    def latest(number):
+        moves = spark.range(files).selectExpr("id AS document_id", f"CAST(id % 3 + {number} AS INT) AS transition_nr", "TIMESTAMP_NTZ '2026-01-01 10:00:00' AS ts", "id AS user_id")
+        moves.write.mode("append").parquet(source)
+        found = incremental.maintain_latest_transitions(spark.readStream.schema(schema).parquet(source), checkpoint)
+        return found.selectExpr("count(*)", "count(DISTINCT document_id)", f"count_if(transition_nr = document_id % 3 + {number} AND user_id = document_id)").first()
+
+    assert tuple(latest(1)) == tuple(latest(2)) == (files, files, files)
+    assert incremental.read_state(spark, checkpoint).count() < files / 4
+
+
 def rows_of(*expected):
     return sorted(expected, key=repr)
 
