@@ -167,6 +167,21 @@ def test_latest_moves_of_many_files_share_groups(spark, tmp_path):
     assert incremental.read_state(spark, checkpoint).count() < files / 4
 
 
+def test_stream_state_is_dealt_out_by_the_size_of_the_files(spark, tmp_path):
+    source, before = str(tmp_path / "source"), spark.conf.get("spark.sql.shuffle.partitions")
+    schema, day = SCHEMAS["v_transitions"], gv.ts("2026-01-01 10:00:00")
+    spark.createDataFrame([(1, 1, day, 7)], schema).write.parquet(source)
+
+    def parts(size, checkpoint):
+        found = incremental.maintain_first_moves(spark.readStream.schema(schema).parquet(source), str(tmp_path / checkpoint), size)
+        assert rows(found) == [(1, 1, day)]
+        return incremental.read_state(spark, str(tmp_path / checkpoint)).rdd.getNumPartitions()
+
+    assert parts(1, "small") == int(before)
+    assert parts(160 << 20, "large") == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def rows_of(*expected):
     return sorted(expected, key=repr)
 
