@@ -6,8 +6,8 @@ import pytest
 
 import golden_vault as gv
 from vaultlens import jobs
-from vaultlens.plans import corrections, drawings, history
-from vaultlens.sources.vault import SCHEMAS, Vault
+from vaultlens.plans import corrections, drawings, history, workflow
+from vaultlens.sources.vault import SCHEMAS, Vault, load_vault
 from vaultlens.streaming import incremental
 
 AS_OF = "2026-10-01 09:00:00"
@@ -200,3 +200,12 @@ def test_alerts_come_with_time_and_go_with_late_moves(spark, tmp_path):
     assert alerts("2026-10-01 09:00:00") == [alert]
     write_in_parts(spark, location, "v_transitions", [[(1, 2, gv.ts("2026-09-03 00:00:00"), 7)]])
     assert alerts("2026-10-01 09:00:00") == []
+
+
+def test_alerts_read_the_history_once(spark, tmp_path):
+    """Moves are joined with their states once and stored; the steps after that read the stored rows."""
+    location = gv.write(spark, str(tmp_path / "vault"), gv.ROWS)
+    write_in_parts(spark, location, "v_move_statuses", [[(1, 1, 1)]])
+    read = workflow.overdue_alerts(load_vault(spark, location), AS_OF).inputFiles()
+    assert any("v_documents" in file for file in read)
+    assert not any("v_transitions" in file or "v_move_statuses" in file for file in read)

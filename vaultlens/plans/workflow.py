@@ -19,6 +19,7 @@ from vaultlens.plans.stays import with_neighbours, workflow_steps
 from vaultlens.plans.vault_sql import AS_OF, DESIGNER_CTE, PROJECT_LEVEL_CTE, PROJECT_LINKS_CTE, with_ctes
 from vaultlens.settings import CORRECTION_EXCLUSIONS, CORRECTION_STATUS, DESIGNER_ATTRIBUTE, GRACE_DAYS, PROJECTS_ANCHOR
 from vaultlens.sources.vault import Vault
+from vaultlens.sources.workspace import materialize
 
 
 def _projects(vault: Vault, anchor: str) -> DataFrame:
@@ -118,6 +119,7 @@ def overdue_alerts(
     """
     files = exclude_names(live(vault.documents), "filename", exclude).select("document_id", "filename")
     moves = entered_statuses(vault, status_like).join(workflow_steps(vault), ["document_id", "transition_nr"]).join(files.select("document_id"), "document_id")
+    moves = materialize(moves)  # read several times below
     due = F.date_add(F.to_date("ts"), grace_days + 1).cast("timestamp_ntz")
     waiting = moves.where("correcting").select("document_id", "transition_nr", F.col("ts").alias("moved_ts"), due.alias("due_ts"))
     waiting = waiting.where(F.col("due_ts") <= as_of_column(as_of))
